@@ -59,10 +59,16 @@ def _stamp(text: Column, order: tuple[int, int, int], twelve_hour: Column | None
     )
 
 
+def empty_date(c: Column | str) -> Column:
+    """Null or a no-date token: no value and no warning."""
+    c = col_of(c)
+    return c.isNull() | strip_ws(c).isin(EMPTY_DATE_TOKENS)
+
+
 def _parse(c: Column) -> tuple[Column, Column]:
     """(is-empty flag, parsed timestamp)."""
     trimmed = strip_ws(c)
-    empty = c.isNull() | trimmed.isin(EMPTY_DATE_TOKENS)
+    empty = empty_date(c)
     collapsed = F.regexp_replace(trimmed, r"(?U)\s+", " ")
     ampm = collapsed.rlike("[AaPp][Mm]$")
     parsed = (

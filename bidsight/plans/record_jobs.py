@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsight.functions.dates import empty_date
 from bidsight.functions import (
     clean_amount,
     clean_bool,
     clean_datetime,
     clean_int,
     clean_text,
-    datetime_warning,
     digits_to_int,
     extract_bid_id,
     items_count,
@@ -56,17 +56,11 @@ def clean_text_job(spark: SparkSession, root: str) -> DataFrame:
 def clean_datetime_job(spark: SparkSession, root: str) -> DataFrame:
     """Listing start and end dates parsed, with a warning flag for unreadable text."""
     entries = F.array(
-        *[
-            F.struct(
-                F.lit(f).alias("field"),
-                F.col(f).alias("raw"),
-                clean_datetime(f).alias("parsed"),
-                datetime_warning(f).alias("warned"),
-            )
-            for f in ["start_date", "end_date"]
-        ]
+        *[F.struct(F.lit(f).alias("field"), F.col(f).alias("raw")) for f in ["start_date", "end_date"]]
     )
-    return _listings(spark, root).select("_seq", F.inline(entries))
+    rows = _listings(spark, root).select("_seq", F.inline(entries))
+    parsed = rows.withColumn("parsed", clean_datetime("raw"))
+    return parsed.withColumn("warned", ~empty_date("raw") & F.col("parsed").isNull())
 
 
 def clean_amount_job(spark: SparkSession, root: str) -> DataFrame:
