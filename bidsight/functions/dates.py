@@ -33,30 +33,18 @@ YEAR_FIRST = rf"^[0-9]{{4}}-{_D12}-{_D12}([Tt ]{_D12}:{_D12}:{_D12})?$"
 ISO_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def _number(parts: Column, i: int) -> Column:
-    p = F.get(parts, i)
-    return F.when(p.isNull() | (p == ""), F.lit(0)).otherwise(p.cast("int"))
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
+    Column expressions are trees: an intermediate used several times is
+    copied into every use. Binding it through a one-element ``transform``
+    keeps the generated code small.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
 
-def _stamp(text: Column, order: tuple[int, int, int], twelve_hour: Column | None = None) -> Column:
-    """Timestamp from the numbers of ``text``; ``order`` gives (year, month, day) positions."""
-    parts = F.split(text, "[^0-9]+")
-    hour = _number(parts, 3)
-    if twelve_hour is not None:
-        is_pm = F.upper(text).endswith("PM")
-        clock = F.when((hour < 1) | (hour > 12), F.lit(None)).otherwise(
-            F.pmod(hour, F.lit(12)) + F.when(is_pm, 12).otherwise(0)
-        )
-        hour = F.when(twelve_hour, clock).otherwise(hour)
-    y, m, d = order
-    return F.try_make_timestamp_ntz(
-        _number(parts, y),
-        _number(parts, m),
-        _number(parts, d),
-        hour,
-        _number(parts, 4),
-        _number(parts, 5).cast("decimal(16,6)"),
-    )
+
+def _number(parts: Column, i: Column | int) -> Column:
+    return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
 
 
 def empty_date(c: Column | str) -> Column:
@@ -65,27 +53,67 @@ def empty_date(c: Column | str) -> Column:
     return c.isNull() | strip_ws(c).isin(EMPTY_DATE_TOKENS)
 
 
-def _parse(c: Column) -> tuple[Column, Column]:
-    """(is-empty flag, parsed timestamp)."""
-    trimmed = strip_ws(c)
-    empty = empty_date(c)
-    collapsed = F.regexp_replace(trimmed, r"(?U)\s+", " ")
-    ampm = collapsed.rlike("[AaPp][Mm]$")
-    parsed = (
-        F.when(empty, F.lit(None).cast("timestamp_ntz"))
-        .when(trimmed.rlike(ISO_PREFIX), _stamp(F.substring(trimmed, 1, 19), (0, 1, 2)))
-        .when(collapsed.rlike(DAY_FIRST), _stamp(collapsed, (2, 1, 0), ampm))
-        .when(collapsed.rlike(YEAR_FIRST), _stamp(collapsed, (0, 1, 2)))
+def _stamp(shape: Column) -> Column:
+    """Timestamp from ``shape`` = struct(source text, day-first flag, 12-hour flag)."""
+
+    def build(parts: Column) -> Column:
+        day_first = shape["day_first"]
+        hour = _number(parts, 3)
+        is_pm = F.upper(shape["source"]).endswith("PM")
+        # A 12-hour clock reads 1..12; 12 AM is midnight and 12 PM is noon.
+        clock = F.when((hour < 1) | (hour > 12), F.lit(None)).otherwise(
+            F.pmod(hour, F.lit(12)) + F.when(is_pm, 12).otherwise(0)
+        )
+        return F.try_make_timestamp_ntz(
+            _number(parts, F.when(day_first, 2).otherwise(0)),
+            _number(parts, 1),
+            _number(parts, F.when(day_first, 0).otherwise(2)),
+            F.when(shape["twelve_hour"], clock).otherwise(hour),
+            _number(parts, 4),
+            _number(parts, 5).cast("decimal(16,6)"),
+        )
+
+    return let(F.split(shape["source"], "[^0-9]+"), build)
+
+
+def _shape(text: Column) -> Column:
+    """struct(empty, source, day_first, twelve_hour) of trimmed and collapsed text."""
+    t, collapsed = text["t"], text["c"]
+    iso = t.rlike(ISO_PREFIX)
+    day_first = ~iso & collapsed.rlike(DAY_FIRST)
+    year_first = ~iso & collapsed.rlike(YEAR_FIRST)
+    return F.struct(
+        t.isin(EMPTY_DATE_TOKENS).alias("empty"),
+        F.when(iso, F.substring(t, 1, 19)).when(day_first | year_first, collapsed).alias("source"),
+        day_first.alias("day_first"),
+        (day_first & collapsed.rlike("[AaPp][Mm]$")).alias("twelve_hour"),
     )
-    return empty, parsed
+
+
+def parse_datetime(c: Column | str) -> Column:
+    """struct(parsed timestamp_ntz, warned boolean) of raw date text."""
+    c = col_of(c)
+    trimmed = strip_ws(c)
+    text = F.struct(trimmed.alias("t"), F.regexp_replace(trimmed, r"(?U)\s+", " ").alias("c"))
+
+    def finish(shape: Column) -> Column:
+        stamp = F.when(shape["source"].isNotNull(), _stamp(shape))
+        parsed = F.when(shape["empty"], F.lit(None).cast("timestamp_ntz")).otherwise(stamp)
+        return let(
+            parsed,
+            lambda p: F.named_struct(F.lit("parsed"), p, F.lit("warned"), ~shape["empty"] & p.isNull()),
+        )
+
+    result = F.get(F.transform(F.array(text), lambda x: let(_shape(x), finish)), 0)
+    none = F.struct(F.lit(None).cast("timestamp_ntz").alias("parsed"), F.lit(False).alias("warned"))
+    return F.when(c.isNull(), none).otherwise(result)
 
 
 def clean_datetime(c: Column | str) -> Column:
     """Parsed ``timestamp_ntz``, or null for empty and unparseable text."""
-    return _parse(col_of(c))[1]
+    return parse_datetime(c)["parsed"]
 
 
 def datetime_warning(c: Column | str) -> Column:
     """True when non-empty text could not be parsed as a date."""
-    empty, parsed = _parse(col_of(c))
-    return ~empty & parsed.isNull()
+    return parse_datetime(c)["warned"]
