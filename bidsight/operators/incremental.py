@@ -40,7 +40,7 @@ def append_new_keys(
     batch: DataFrame,
     target_path: str,
     keys: list[str],
-    schema: T.StructType,
+    schema: T.StructType | None = None,
 ) -> int:
     """Append the batch rows whose key the target does not hold; return how many.
 
@@ -49,6 +49,7 @@ def append_new_keys(
     written rows are exactly the counted ones even if the target changes.
     """
     checkpoint_root(spark)
+    schema = schema or batch.schema
     target = read_target(spark, target_path, schema)
     fresh = new_rows(batch.select(*[f.name for f in schema.fields]), target.select(*keys), keys)
     fresh = fresh.checkpoint(eager=True)

@@ -6,11 +6,15 @@ the single Python pass (``mapInPandas``); everything else is DataFrame work.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsight.functions import has_bid_id, strip_ws
 from bidsight.operators import extract
+from bidsight.plans.ingest import scrape_pages_to_raw
+from bidsight.session import work_dir
 from bidsight.sources.tables import read_table
 
 
@@ -105,3 +109,20 @@ def resume_pending_pages(cards: DataFrame, completed: DataFrame) -> DataFrame:
 def resume_pending_pages_job(spark: SparkSession, root: str) -> DataFrame:
     cards = extract.parsed_cards(_pages(spark, root))
     return resume_pending_pages(cards, completed_bid_ids(read_table(spark, root, "crawl_checkpoints")))
+
+
+def scrape_pages_to_raw_job(spark: SparkSession, root: str) -> DataFrame:
+    """One ingest run over the stored pages into a fresh output folder."""
+    return scrape_pages_to_raw(
+        spark,
+        _pages(spark, root),
+        read_table(spark, root, "crawl_checkpoints"),
+        work_dir(spark, "scrape_pages_to_raw"),
+    )
+
+
+def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run counters of one ingest run over the stored pages."""
+    out = work_dir(spark, "ingest_metrics")
+    scrape_pages_to_raw(spark, _pages(spark, root), read_table(spark, root, "crawl_checkpoints"), out)
+    return spark.read.parquet(os.path.join(out, "metrics"))

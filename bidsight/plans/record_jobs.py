@@ -8,6 +8,8 @@ the report sections. Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,11 @@ from bidsight.functions import (
 )
 from bidsight.operators import bids, normalize, quality, reports, validate
 from bidsight.schemas import DATASET_EVALUATIONS, DATASET_LISTINGS, DATASET_RESULTS
-from bidsight.sources.tables import read_table
+from bidsight.plans import incremental_jobs, pipelines
+from bidsight.schemas import CLEAN_LISTINGS
+from bidsight.session import work_dir
+from bidsight.sources.files import read_clean_csv, write_csv
+from bidsight.sources.tables import read_table, table_path
 
 AWARDED_STATUSES = ["Bid Award"]
 
@@ -383,3 +389,39 @@ def approx_distinct_vendors_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_vendors_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_top_vendors(_report_evaluations(spark, root))
+
+
+# Pipelines and incremental writes ---------------------------------------------------------
+
+
+def _raw_paths(root: str) -> dict[str, str]:
+    return {
+        DATASET_LISTINGS: table_path(root, "listing_records"),
+        DATASET_RESULTS: table_path(root, "result_records"),
+        DATASET_EVALUATIONS: table_path(root, "evaluation_records"),
+    }
+
+
+def normalize_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw record tables to cleaned exports and the quality report, in a fresh folder."""
+    return pipelines.normalize_all(spark, _raw_paths(root), work_dir(spark, "normalize_all"))
+
+
+def run_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Normalize into a fresh folder, then build every report from its CSV exports."""
+    out = work_dir(spark, "run_reports")
+    pipelines.normalize_all(spark, _raw_paths(root), out)
+    return pipelines.run_reports(spark, os.path.join(out, "cleaned"), os.path.join(out, "reports"))
+
+
+def append_new_evaluations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluation files applied one by one, in file order, to an empty target."""
+    target = os.path.join(work_dir(spark, "append_new_evaluations"), "vendor_evaluations")
+    return incremental_jobs.append_evaluation_files(spark, _evaluations(spark, root), target)
+
+
+def read_clean_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned listings exported as CSV (header, byte-order mark) and read back."""
+    path = os.path.join(work_dir(spark, "read_clean_csv"), "cleaned_bid_listings_csv")
+    write_csv(normalize.normalize_listings(_listings(spark, root)).drop("_seq"), path)
+    return read_clean_csv(spark, path, CLEAN_LISTINGS)
