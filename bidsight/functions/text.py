@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's ``str.isspace`` sees it: Java's Unicode
 # ``\s`` plus the four ASCII information separators.
 WHITESPACE_CLASS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters listed out, for ``btrim`` (no regular expression).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text that cleaning turns into null (matched case-sensitively).
 TEXT_SENTINELS = ["", "N/A", "null", "None", "na", "NA"]
@@ -29,7 +34,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (line feeds included)."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def nfkc(c: Column | str) -> Column:

@@ -45,13 +45,14 @@ _BREAK_MARK = "\x01"
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "rendered")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.parent = parent
+        self.rendered: str | None = None
 
     def classes(self) -> list[str]:
         return self.attrs.get("class", "").split()
@@ -122,6 +123,8 @@ def text_of(element: Element | None) -> str | None:
     """Rendered text: tags dropped, blanks collapsed, line feeds for ``<br>`` and blocks."""
     if element is None:
         return None
+    if element.rendered is not None:
+        return element.rendered
     parts: list[str] = []
 
     def walk(node: Element) -> None:
@@ -144,8 +147,9 @@ def text_of(element: Element | None) -> str | None:
     text = "".join(parts)
     text = re.sub(rf"[ {_BLOCK_MARK}]*{_BLOCK_MARK}[ {_BLOCK_MARK}]*", "\n", text)
     text = re.sub(rf" *{_BREAK_MARK} *", "\n", text)
-    text = re.sub(r" *\n *", "\n", text)
-    return text.strip(" \n")
+    text = re.sub(r" *\n *", "\n", text).strip(" \n")
+    element.rendered = text
+    return text
 
 
 def _href(element: Element | None, base: str) -> str | None:

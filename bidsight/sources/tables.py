@@ -18,9 +18,23 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small table stored as one Parquet row group is read by a single task;
+    the per-row cleaning and page parsing after it would then use one core.
+    Large inputs already have many more splits than cores and pass through
+    unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table of ``root`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
