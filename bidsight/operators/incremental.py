@@ -41,17 +41,24 @@ def append_new_keys(
     target_path: str,
     keys: list[str],
     schema: T.StructType | None = None,
-) -> int:
-    """Append the batch rows whose key the target does not hold; return how many.
+    count: bool = False,
+) -> int | None:
+    """Append the batch rows whose key the target does not hold.
 
-    ``batch`` must already be one row per key. The new rows are materialized
-    once (counted, then written from the same checkpointed frame) so that the
-    written rows are exactly the counted ones even if the target changes.
+    ``batch`` must already be one row per key. The target's file list is
+    fixed when the write is planned and new files are committed only at the
+    end, so reading and appending the same table in one job is safe, and a
+    repeated batch finds its keys stored. With ``count=True`` the new rows
+    are first materialized with a reliable checkpoint, so the returned count
+    is exactly what was written.
     """
-    checkpoint_root(spark)
     schema = schema or batch.schema
     target = read_target(spark, target_path, schema)
     fresh = new_rows(batch.select(*[f.name for f in schema.fields]), target.select(*keys), keys)
+    if not count:
+        fresh.write.mode("append").parquet(target_path)
+        return None
+    checkpoint_root(spark)
     fresh = fresh.checkpoint(eager=True)
     added = fresh.count()
     if added:

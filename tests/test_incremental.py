@@ -51,8 +51,9 @@ def test_append_is_idempotent_and_never_updates(spark, scratch):
     stored = spark.createDataFrame([("B1", "old")], "bid_id string, bid_status string")
     stored.write.parquet(target)
     batch = spark.createDataFrame([("B1", "new"), ("B2", "x"), (None, "y")], "bid_id string, bid_status string")
-    assert append_new_keys(spark, batch, target, ["bid_id"]) == 2
-    assert append_new_keys(spark, batch, target, ["bid_id"]) == 0
+    assert append_new_keys(spark, batch, target, ["bid_id"], count=True) == 2
+    assert append_new_keys(spark, batch, target, ["bid_id"], count=True) == 0
+    append_new_keys(spark, batch, target, ["bid_id"])
     rows = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
     assert rows == sorted([("B1", "old"), ("B2", "x"), (None, "y")], key=repr)
 
