@@ -260,24 +260,18 @@ def _non_empty(rows: Column) -> Column:
     return F.filter(rows, lambda r: F.exists(r, lambda c: c != ""))
 
 
+def _panel_struct(name: str) -> Column:
+    return F.struct(
+        F.lit(name).alias("panel"),
+        F.transform(F.col(f"{name}.headers"), lambda h: F.lower(strip_ws(h))).alias("headers"),
+        _non_empty(_strip_cells(F.col(f"{name}.rows"))).alias("rows"),
+    )
+
+
 def extract_tables(parsed: DataFrame) -> DataFrame:
     """Headers and non-empty body rows of each evaluation panel that exists."""
-    panels = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("panel"),
-                F.transform(F.col(f"{name}.headers"), lambda h: F.lower(strip_ws(h))).alias("headers"),
-                _non_empty(_strip_cells(F.col(f"{name}.rows"))).alias("rows"),
-                F.col(name).isNotNull().alias("present"),
-            )
-            for name in ["technical", "financial"]
-        ]
-    )
-    return (
-        parsed.select("page_id", F.inline(panels))
-        .where("present")
-        .select("page_id", "panel", "headers", "rows")
-    )
+    panels = F.array(*[F.when(F.col(name).isNotNull(), _panel_struct(name)) for name in ["technical", "financial"]])
+    return parsed.select("page_id", F.inline(F.array_compact(panels))).select("page_id", "panel", "headers", "rows")
 
 
 def _field_spec(fields: list[tuple[str, list[str]]]) -> Column:
@@ -318,7 +312,9 @@ def map_columns(tables: DataFrame) -> DataFrame:
 
 
 def _panel_rows(parsed: DataFrame, panel: str) -> DataFrame:
-    tables = extract_tables(parsed).where(F.col("panel") == panel)
+    tables = parsed.where(F.col(panel).isNotNull()).select("page_id", _panel_struct(panel).alias("t")).select(
+        "page_id", "t.*"
+    )
     mapping = F.map_from_entries(header_mapping(F.col("headers"), F.col("panel")))
     return tables.select("page_id", mapping.alias("cols"), F.posexplode("rows").alias("row_no", "cells")).select(
         "page_id", F.col("row_no").cast("int").alias("row_no"), "cols", "cells"

@@ -17,6 +17,17 @@ from pyspark.sql import types as T
 from bidsight.session import checkpoint_root
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and read it back.
+
+    Cuts the lineage so later steps reuse the stored result instead of
+    recomputing it, and survives the loss of executors. Overwrites, so a
+    replayed step rewrites the same table.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_rows(batch: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``batch`` whose key (nulls equal) is not among ``target_keys``."""
     stored = target_keys.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])

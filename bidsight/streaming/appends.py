@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidsight.operators import reports
-from bidsight.operators.incremental import append_new_keys, new_rows, read_target
+from bidsight.operators.incremental import append_new_keys, new_rows, read_target, stage
 from bidsight.plans.incremental_jobs import (
     EVALUATION_KEY,
     EVALUATION_TARGET,
@@ -105,7 +105,7 @@ def stream_anomaly_counts(
         session = batch.sparkSession
         cleaned = evaluation_batch(batch)
         stored = read_target(session, target, EVALUATION_TARGET).select(*EVALUATION_KEY)
-        fresh = new_rows(cleaned, stored, EVALUATION_KEY).checkpoint(eager=True)
+        fresh = stage(new_rows(cleaned, stored, EVALUATION_KEY), os.path.join(out_dir, "_staging", f"batch_{epoch_id}"))
         flags = (
             reports.report_input(fresh)
             .where(F.col("bid_id").isNotNull())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bidsight.functions import has_bid_id
 from bidsight.operators import extract
-from bidsight.operators.incremental import append_new_keys, read_target
+from bidsight.operators.incremental import append_new_keys, read_target, stage
 from bidsight.operators.reports import flag_count
 from bidsight.plans.ingest import METRIC_COLUMNS, card_listings, raw_listing_rows, result_rows, success_rate
 from bidsight.schemas import TENDER_PAGES
@@ -42,7 +42,8 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     paths = {name: os.path.join(out_dir, name) for name in [
         "vendor_evaluations", "bid_results", "bid_listings", "rejects", "completed", "metrics"
     ]}
-    parsed = extract.parsed_results(pages).checkpoint(eager=True)
+    staging = os.path.join(out_dir, "_staging", f"batch_{batch_id}")
+    parsed = stage(extract.parsed_results(pages), os.path.join(staging, "parsed_results"))
     tender = parsed.select("page_id", "batch_no", "_seq", extract.evaluation_bid_id().alias("tender"))
     completed = read_target(spark, paths["completed"], "bid_id string")
     known = tender.where(F.col("tender") != NA)
@@ -50,7 +51,9 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     fresh_parsed = parsed.join(fresh.select("page_id"), "page_id", "left_semi")
 
     order_cols = fresh.select("page_id", "batch_no", "_seq")
-    evaluated = extract.evaluate_bids(fresh_parsed).join(order_cols, "page_id")
+    evaluated = stage(
+        extract.evaluate_bids(fresh_parsed).join(order_cols, "page_id"), os.path.join(staging, "evaluated")
+    )
     merge_order = F.struct(
         "batch_no", "_seq", (F.col("evaluation_round") == "Technical").alias("_tech"), "row_no"
     )
