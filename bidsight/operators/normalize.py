@@ -2,10 +2,11 @@
 
 Each ``clean_*`` function is one projection of column cleaners, so Catalyst
 fuses it into the scan's whole-stage-codegen stage. Deduplication keeps the
-row with the smallest ``_seq`` per key through ``min_by`` in a grouped
-aggregate: Spark combines partial results on the map side, so a key shared
-by a large part of the input (all null ids, say) never gathers its rows in
-one task. Null keys form one group, as they should.
+row with the smallest ``_seq`` per key: the minimum is a grouped aggregate
+that Spark combines on the map side, so a key shared by a large part of the
+input (all null ids, say) never gathers its rows in one task, and the rows
+are then selected with a semi-join on the unique ``(key, _seq)`` pair.
+Null keys form one group, as they should.
 """
 
 from __future__ import annotations
@@ -40,14 +41,23 @@ def _text(name: str):
 
 
 def dedup_first(df: DataFrame, keys: list[str], order: str = "_seq") -> DataFrame:
-    """Keep the first row per key by ``order``; null keys are one key.
-
-    Unlike ``dropDuplicates``, which keeps an arbitrary row, the kept row is
-    deterministic. Column order is preserved.
+    """Keep the first row per key by ``order`` (unique per row); null keys are one key.
+
+    The smallest ``order`` per key is a partial aggregate over just the key
+    and ``order`` columns; the kept rows are then a semi-join on
+    ``(key, order)``. That join key is unique, so a key shared by many rows
+    spreads over all tasks, and the projection of a later query reaches the
+    scan: a report that needs two columns reads only those. Unlike
+    ``dropDuplicates``, which keeps an arbitrary row, the kept row is
+    deterministic.
     """
-    others = [c for c in df.columns if c not in keys]
-    first = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order)).alias("_first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
+    firsts = df.groupBy(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
+        F.min(order).alias("_first")
+    )
+    rows = df.alias("_rows")
+    condition = [F.col(f"_rows.{k}").eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
+    condition.append(F.col(f"_rows.{order}") == F.col("_first"))
+    return rows.join(firsts, condition, "left_semi").select(*[F.col(f"_rows.{c}").alias(c) for c in df.columns])
 
 
 def dedup_counts(df: DataFrame, keys: list[str], order: str = "_seq") -> DataFrame:
