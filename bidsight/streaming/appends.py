@@ -28,6 +28,7 @@ from bidsight.plans.incremental_jobs import (
 )
 from bidsight.schemas import ANOMALY_FLAGS, CLEAN_LISTINGS, EVALUATION_RECORDS, LISTING_RECORDS
 from bidsight.session import checkpoint_root
+from bidsight.sources.tables import spread
 
 
 def run_file_stream(
@@ -47,8 +48,11 @@ def run_file_stream(
         .format(fmt)
         .load(source)
     )
+    def spread_batch(batch: DataFrame, epoch_id: int) -> None:
+        handle_batch(spread(batch), epoch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.writeStream.foreachBatch(spread_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
