@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidsight.functions.text import col_of, strip_ws
+from bidsight.functions.text import col_of, let, strip_ws
 
 # Raw text that means "no date" and raises no warning.
 EMPTY_DATE_TOKENS = ["", "N/A", "null", "None"]
@@ -33,16 +33,6 @@ YEAR_FIRST = rf"^[0-9]{{4}}-{_D12}-{_D12}([Tt ]{_D12}:{_D12}:{_D12})?$"
 ISO_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Column expressions are trees: an intermediate used several times is
-    copied into every use. Binding it through a one-element ``transform``
-    keeps the generated code small.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _number(parts: Column, i: Column | int) -> Column:
     return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
 

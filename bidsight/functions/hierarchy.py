@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidsight.functions.text import clean_text, col_of, strip_ws
+from bidsight.functions.text import clean_text, col_of, let, strip_ws
 
 
 def _trim_expr(x: Column) -> Column:
@@ -19,14 +19,19 @@ def split_department(c: Column | str) -> tuple[Column, Column, Column]:
     and department the rest; without a slash ministry is null and the whole
     text is the department. Buyer is the last non-empty slash-separated piece.
     """
-    d = clean_text(c)
+    parts = let(clean_text(c), _split_parts)
+    return parts["ministry"], parts["department"], parts["buyer"]
+
+
+def _split_parts(d: Column) -> Column:
     has_slash = d.contains("/")
-    ministry = F.when(has_slash, strip_ws(F.substring_index(d, "/", 1)))
     rest = F.substring(d, F.instr(d, "/") + 1, F.lit(1 << 30))
-    department = F.when(has_slash, strip_ws(rest)).otherwise(d)
     pieces = F.filter(F.transform(F.split(d, "/"), _trim_expr), lambda x: x != "")
-    buyer = F.try_element_at(pieces, F.lit(-1))
-    return ministry, department, buyer
+    return F.struct(
+        F.when(has_slash, strip_ws(F.substring_index(d, "/", 1))).alias("ministry"),
+        F.when(has_slash, strip_ws(rest)).otherwise(d).alias("department"),
+        F.try_element_at(pieces, F.lit(-1)).alias("buyer"),
+    )
 
 
 def buyer_from_department(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidsight.functions.text import WHITESPACE_CLASS, col_of, strip_ws
+from bidsight.functions.text import WHITESPACE_CLASS, col_of, let, strip_ws
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.
@@ -35,18 +35,20 @@ def amount_text(c: Column | str) -> Column:
 
 def clean_amount(c: Column | str) -> Column:
     """Currency text to a number in INR rounded to 2 decimals; null if unreadable."""
-    t = amount_text(c)
-    value = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
-    return round2(_finite(value))
+    value = let(amount_text(c), lambda t: F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double")))
+    return let(value, lambda v: round2(_finite(v)))
 
 
 def clean_int(c: Column | str) -> Column:
     """Whole number truncated toward zero; null for text that is not a number."""
-    t = strip_ws(F.regexp_replace(col_of(c), ",", ""))
-    as_double = _finite(F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double")))
-    in_range = (as_double >= -_LONG_MAX) & (as_double < _LONG_MAX)
-    from_double = F.when(in_range, as_double.try_cast("long"))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long")).otherwise(from_double)
+    def parse(t: Column) -> Column:
+        as_double = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+        from_double = let(as_double, lambda d: F.when(
+            ~F.isnan(d) & (d >= -_LONG_MAX) & (d < _LONG_MAX), d.try_cast("long")
+        ))
+        return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long")).otherwise(from_double)
+
+    return let(strip_ws(F.regexp_replace(col_of(c), ",", "")), parse)
 
 
 def digits_to_int(c: Column | str) -> Column:

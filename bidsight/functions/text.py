@@ -32,6 +32,16 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Column expressions are trees: an intermediate used several times is
+    copied into every use. Binding it through a one-element ``transform``
+    computes it once and keeps the generated code small.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (line feeds included)."""
     return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
@@ -63,7 +73,7 @@ def clean_text(c: Column | str) -> Column:
     t = strip_ws(t)
     t = F.substring_index(t, "\n", 1)
     t = strip_ws(t)
-    return F.when(t.isin(TEXT_SENTINELS), F.lit(None).cast("string")).otherwise(t)
+    return let(t, lambda v: F.when(v.isin(TEXT_SENTINELS), F.lit(None).cast("string")).otherwise(v))
 
 
 def extract_bid_id(c: Column | str) -> Column:

@@ -2,9 +2,9 @@
 
 ``normalize_all`` cleans and deduplicates the three raw datasets, writes each
 non-empty cleaned table as CSV and as JSON Lines, and writes the data quality
-report. The cleaned tables are written once as Parquet first and every later
-step reads them back, which cuts the lineage and keeps the cleaning from
-running once per output.
+report. Every raw row is cleaned once and staged as Parquet; deduplication,
+missing-value counts and quality counts read that back, and the deduplicated
+tables are staged too before the exports, so no cleaning runs twice.
 
 ``run_reports`` reads the cleaned CSV exports with declared schemas and
 writes the six report sections as JSON, the four ranked sections also as
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from bidsight.operators import normalize, quality, reports
+from bidsight.operators.incremental import stage
 from bidsight.schemas import (
     CLEAN_EVALUATIONS,
     CLEAN_LISTINGS,
@@ -52,6 +53,18 @@ CLEAN_SCHEMAS = {
 }
 
 
+CLEANERS = {
+    DATASET_LISTINGS: normalize.clean_listings,
+    DATASET_RESULTS: normalize.clean_results,
+    DATASET_EVALUATIONS: normalize.evaluations_with_analytics,
+}
+DEDUP_KEYS = {
+    DATASET_LISTINGS: ["bid_id"],
+    DATASET_RESULTS: ["bid_id"],
+    DATASET_EVALUATIONS: ["bid_id", "vendor_name"],
+}
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """A raw dataset with its declared schema; missing or unreadable means empty."""
     local = path.removeprefix("file:")
@@ -79,16 +92,16 @@ def normalize_all(
     quality counts.
     """
     raw = {name: read_raw(spark, raw_paths[name], RAW_SCHEMAS[name], fmt) for name in RAW_SCHEMAS}
+    tables = os.path.join(out_dir, "_tables")
+    # Every raw row cleaned once (analytics included); dedup and counts read it back.
     cleaned = {
-        DATASET_LISTINGS: normalize.normalize_listings(raw[DATASET_LISTINGS]),
-        DATASET_RESULTS: normalize.normalize_results(raw[DATASET_RESULTS]),
-        DATASET_EVALUATIONS: normalize.normalize_evaluations(raw[DATASET_EVALUATIONS]),
+        name: stage(clean(raw[name]), os.path.join(tables, f"cleaned_rows_{name}"))
+        for name, clean in CLEANERS.items()
+    }
+    stored = {
+        name: stage(normalize.dedup_first(cleaned[name], DEDUP_KEYS[name]), os.path.join(tables, name))
+        for name in CLEANERS
     }
-    stored = {}
-    for name, df in cleaned.items():
-        table = os.path.join(out_dir, "_tables", name)
-        df.write.mode("overwrite").parquet(table)
-        stored[name] = spark.read.schema(CLEAN_SCHEMAS[name]).parquet(table)
     for name, df in stored.items():
         if _is_empty(df):
             continue
@@ -97,14 +110,8 @@ def normalize_all(
 
     report_dir = os.path.join(out_dir, "data_quality_report")
     generated = F.current_timestamp().alias("generated_at")
-    counts = quality.quality_report({name: (raw[name], stored[name]) for name in RAW_SCHEMAS})
-    missing = quality.missing_field_counts(
-        {
-            DATASET_LISTINGS: normalize.clean_listings(raw[DATASET_LISTINGS]),
-            DATASET_RESULTS: normalize.clean_results(raw[DATASET_RESULTS]),
-            DATASET_EVALUATIONS: normalize.evaluations_with_analytics(raw[DATASET_EVALUATIONS]),
-        }
-    )
+    counts = quality.quality_report({name: (cleaned[name], stored[name]) for name in RAW_SCHEMAS})
+    missing = quality.missing_field_counts(cleaned)
     warnings = quality.normalization_warnings(raw[DATASET_LISTINGS], raw[DATASET_RESULTS])
     integrity = quality.integrity_report(
         stored[DATASET_LISTINGS], stored[DATASET_RESULTS], stored[DATASET_EVALUATIONS]
