@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidsight.functions import (
     clean_amount,
@@ -40,6 +41,17 @@ def _text(name: str):
     return clean_text(name).alias(name)
 
 
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in order (missing ones as typed nulls), extras last."""
+    present = set(df.columns)
+    declared = [f.name for f in schema.fields]
+    cols = [
+        F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols, *[F.col(c) for c in df.columns if c not in declared])
+
+
 def dedup_first(df: DataFrame, keys: list[str], order: str = "_seq") -> DataFrame:
     """Keep the first row per key by ``order`` (unique per row); null keys are one key.
 
@@ -149,3 +161,14 @@ def normalize_results(raw: DataFrame) -> DataFrame:
 def normalize_evaluations(raw: DataFrame, **thresholds) -> DataFrame:
     """Cleaned evaluations with analytics, first row per (tender, vendor)."""
     return dedup_first(evaluations_with_analytics(raw, **thresholds), ["bid_id", "vendor_name"])
+
+
+# Tender statuses kept by the portal's status and outcome filters.
+AWARDED_STATUSES = ["Bid Award"]
+
+
+def filter_awarded(raw: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+    """Raw listings whose cleaned status is one of ``statuses`` (exact, case-sensitive)."""
+    return raw.select(
+        "_seq", clean_text("bid_id").alias("bid_id"), clean_text("bid_status").alias("bid_status")
+    ).where(F.col("bid_status").isin(statuses or AWARDED_STATUSES))

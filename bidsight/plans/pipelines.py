@@ -72,8 +72,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "p
         return spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(schema).option("ignoreCorruptFiles", True).format(fmt).load(path)
-        df.schema  # resolve now so that an unreadable source is caught here
-        return df
+        return normalize.conform_schema(df, schema)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 

@@ -34,9 +34,6 @@ from bidsight.session import work_dir
 from bidsight.sources.files import read_clean_csv, write_csv
 from bidsight.sources.tables import read_table, table_path
 
-AWARDED_STATUSES = ["Bid Award"]
-
-
 def _listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_records")
 
@@ -132,12 +129,7 @@ def normalization_warnings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_awarded_job(spark: SparkSession, root: str, statuses: list[str] | None = None) -> DataFrame:
     """Raw listings whose cleaned status is an awarded status."""
-    status = clean_text("bid_status")
-    return (
-        _listings(spark, root)
-        .select("_seq", clean_text("bid_id").alias("bid_id"), status.alias("bid_status"))
-        .where(F.col("bid_status").isin(statuses or AWARDED_STATUSES))
-    )
+    return normalize.filter_awarded(_listings(spark, root), statuses)
 
 
 # Per-tender analytics ---------------------------------------------------------------------

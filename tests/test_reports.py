@@ -205,3 +205,15 @@ def test_approximate_vendor_queries(spark):
     assert abs(approx - exact) <= 0.05 * exact
     top = {r["vendor_name"]: r["approx_rows"] for r in reports.approx_top_vendors(e).collect()}
     assert top["hot"] == 50 and "v1" not in top
+
+
+def test_conform_schema_orders_adds_and_keeps_extras(spark):
+    from pyspark.sql import types as T
+
+    from bidsight.operators.normalize import conform_schema
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])
+    df = spark.createDataFrame([("x", 1)], "extra string, a string")
+    out = conform_schema(df, schema)
+    assert out.columns == ["a", "b", "extra"]
+    assert out.collect()[0].asDict() == {"a": "1", "b": None, "extra": "x"}
