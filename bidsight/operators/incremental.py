@@ -9,6 +9,7 @@ the key columns of the target are read, so the scan is pruned to them.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,15 @@ from pyspark.sql import types as T
 from bidsight.session import checkpoint_root
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and read it back.
+def stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table under ``folder`` and read it back.
 
     Cuts the lineage so later steps reuse the stored result instead of
-    recomputing it, and survives the loss of executors. Overwrites, so a
-    replayed step rewrites the same table.
+    recomputing it, and survives the loss of executors. Each call writes a
+    fresh, uniquely named table and never replaces existing data.
     """
-    df.write.mode("overwrite").parquet(path)
+    path = os.path.join(folder, uuid.uuid4().hex)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

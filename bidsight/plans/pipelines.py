@@ -9,6 +9,9 @@ tables are staged too before the exports, so no cleaning runs twice.
 ``run_reports`` reads the cleaned CSV exports with declared schemas and
 writes the six report sections as JSON, the four ranked sections also as
 long-form CSV, and the anomaly report as ``(anomaly_type, count)`` rows.
+
+Both write into the output folder they are given and never replace data
+that is already there: give each run its own folder.
 """
 
 from __future__ import annotations
@@ -150,9 +153,7 @@ def run_reports(spark: SparkSession, cleaned_dir: str, out_dir: str) -> DataFram
     results = tables[DATASET_RESULTS]
     evaluations = tables[DATASET_EVALUATIONS]
 
-    long_dir = os.path.join(out_dir, "_long")
-    reports.report_long(listings, evaluations).write.mode("overwrite").parquet(long_dir)
-    long_rows = spark.read.parquet(long_dir)
+    long_rows = stage(reports.report_long(listings, evaluations), os.path.join(out_dir, "_long"))
 
     write_json(
         reports.summary_statistics(listings, results, evaluations),

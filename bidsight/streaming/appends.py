@@ -97,7 +97,7 @@ def stream_anomaly_counts(
     Each batch appends its new evaluation keys to the target table and the
     per-tender flags of those rows to a flag log; the report is then
     recomputed from the log (one small row per tender and batch) and
-    overwritten. The log is written before the target, so a replay that
+    appended with the batch id, so the current report is the latest row. The log is written before the target, so a replay that
     finds its rows already stored cannot lose their flags, and OR-ing flags
     per tender makes a repeated log entry harmless.
     """
@@ -119,9 +119,12 @@ def stream_anomaly_counts(
         flags.write.mode("append").parquet(flag_log)
         fresh.write.mode("append").parquet(target)
         current = reports.anomaly_report(read_target(session, flag_log, FLAG_LOG))
-        current.write.mode("overwrite").parquet(report_path)
+        current.withColumn("batch_id", F.lit(epoch_id).cast("long")).write.mode("append").parquet(report_path)
 
     run_file_stream(spark, source, EVALUATION_RECORDS, handle, checkpoint_dir, files_per_trigger)
     if not os.path.exists(report_path.removeprefix("file:")):
         return reports.anomaly_report(spark.createDataFrame([], FLAG_LOG))
-    return spark.read.parquet(report_path)
+    # One report row per processed batch; the current report is the latest.
+    history = spark.read.parquet(report_path)
+    latest = history.agg(F.max("batch_id").alias("batch_id"))
+    return history.join(latest, "batch_id", "left_semi").drop("batch_id").distinct()
