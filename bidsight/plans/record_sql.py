@@ -63,14 +63,18 @@ SELECT _seq, quantity AS raw,
 FROM listing_records
 """
 
-_QTY = strip_sql("replace(quantity, ',', '')")
+def clean_int_sql(e: str) -> str:
+    q = strip_sql(f"replace({e}, ',', '')")
+    return (
+        f"(CASE WHEN regexp_matches({q}, '^[+-]?[0-9]+$') THEN try_cast({q} AS BIGINT) "
+        f"WHEN regexp_matches({q}, '{_NUMBER}') AND isfinite(try_cast({q} AS DOUBLE)) "
+        f"AND abs(try_cast({q} AS DOUBLE)) < 9.223372036854775807e18 "
+        f"THEN try_cast(trunc(try_cast({q} AS DOUBLE)) AS BIGINT) END)"
+    )
+
+
 CLEAN_INT_SQL = f"""
-SELECT _seq, quantity AS raw,
-       CASE WHEN regexp_matches({_QTY}, '^[+-]?[0-9]+$') THEN try_cast({_QTY} AS BIGINT)
-            WHEN regexp_matches({_QTY}, '{_NUMBER}')
-                 AND isfinite(try_cast({_QTY} AS DOUBLE))
-                 AND abs(try_cast({_QTY} AS DOUBLE)) < 9.223372036854775807e18
-            THEN try_cast(trunc(try_cast({_QTY} AS DOUBLE)) AS BIGINT) END AS quantity
+SELECT _seq, quantity AS raw, {clean_int_sql('quantity')} AS quantity
 FROM listing_records
 """
 
@@ -312,6 +316,60 @@ WITH e AS ({REPORT_EVALUATIONS})
 SELECT round(avg(quoted_price) FILTER (WHERE awarded_flag), 2) AS average_awarded_value_inr FROM e
 """
 
+# Cleaned listings, first record per tender id, as the reports read them.
+REPORT_LISTINGS = f"""
+WITH c AS (
+  SELECT _seq, {clean_text_sql('bid_id')} AS bid_id, {clean_text_sql('item_category')} AS item_category,
+         {clean_text_sql('department')} AS d, {clean_int_sql('quantity')} AS quantity
+  FROM listing_records),
+s AS (
+  SELECT *,
+         CASE WHEN contains(d, '/') THEN {strip_sql("split_part(d, '/', 1)")} END AS ministry,
+         CASE WHEN contains(d, '/') THEN {strip_sql("substr(d, instr(d, '/') + 1)")} ELSE d END AS department
+  FROM c),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bid_id ORDER BY _seq) AS r FROM s) WHERE r = 1)
+SELECT _seq, {_report_text('bid_id')}, {_report_text('item_category')}, {_report_text('ministry')},
+       {_report_text('department')}, quantity
+FROM k
+"""
+
+
+def _top_listing_sql(label: str, k: int = 10) -> str:
+    return f"""
+WITH l AS ({REPORT_LISTINGS})
+SELECT {label} AS label, count(*) AS value FROM l WHERE {label} IS NOT NULL
+GROUP BY label ORDER BY value DESC, label LIMIT {k}
+"""
+
+
+TOP_MINISTRIES_BY_BID_COUNT_SQL = _top_listing_sql("ministry")
+TOP_DEPARTMENTS_BY_BID_COUNT_SQL = _top_listing_sql("department")
+TOP_CATEGORIES_BY_BID_COUNT_SQL = _top_listing_sql("substring(item_category, 1, 60)")
+
+TOP_CATEGORIES_BY_TOTAL_QUANTITY_SQL = f"""
+WITH l AS ({REPORT_LISTINGS})
+SELECT substring(item_category, 1, 60) AS label, coalesce(sum(quantity), 0)::BIGINT AS value
+FROM l WHERE item_category IS NOT NULL
+GROUP BY label ORDER BY value DESC, label LIMIT 10
+"""
+
+MINISTRY_CONCENTRATION_SQL = f"""
+WITH l AS ({REPORT_LISTINGS}),
+m AS (SELECT ministry, count(*) AS n FROM l WHERE ministry IS NOT NULL GROUP BY ministry)
+SELECT round(max(n) / sum(n) * 100, 1) AS top_ministry_concentration_pct FROM m
+"""
+
+SUMMARY_STATISTICS_SQL = f"""
+WITH l AS ({REPORT_LISTINGS}),
+r AS (SELECT DISTINCT {clean_text_sql('bid_id')} AS bid_id FROM result_records),
+e AS ({REPORT_EVALUATIONS})
+SELECT (SELECT count(*) FROM l) AS total_bids_analyzed,
+       (SELECT count(*) FROM r) AS total_results_available,
+       (SELECT count(DISTINCT vendor_name) FROM e) AS total_unique_vendors,
+       (SELECT count(*) FROM e) AS total_vendor_evaluation_rows,
+       (SELECT count(*) FROM e WHERE awarded_flag) AS total_awarded_contracts
+"""
+
 QUERIES_SQL = {
     "extract_bid_ids": EXTRACT_BID_IDS_SQL,
     "digits_to_int": DIGITS_TO_INT_SQL,
@@ -334,4 +392,10 @@ QUERIES_SQL = {
     "competition_intensity": COMPETITION_INTENSITY_SQL,
     "pricing_intelligence": PRICING_INTELLIGENCE_SQL,
     "average_awarded_value": AVERAGE_AWARDED_VALUE_SQL,
+    "top_ministries_by_bid_count": TOP_MINISTRIES_BY_BID_COUNT_SQL,
+    "top_departments_by_bid_count": TOP_DEPARTMENTS_BY_BID_COUNT_SQL,
+    "top_categories_by_bid_count": TOP_CATEGORIES_BY_BID_COUNT_SQL,
+    "top_categories_by_total_quantity": TOP_CATEGORIES_BY_TOTAL_QUANTITY_SQL,
+    "ministry_concentration": MINISTRY_CONCENTRATION_SQL,
+    "summary_statistics": SUMMARY_STATISTICS_SQL,
 }

@@ -29,6 +29,12 @@ JOBS = {
     "competition_intensity": record_jobs.competition_intensity_job,
     "pricing_intelligence": record_jobs.pricing_intelligence_job,
     "average_awarded_value": record_jobs.average_awarded_value_job,
+    "top_ministries_by_bid_count": record_jobs.top_ministries_by_bid_count_job,
+    "top_departments_by_bid_count": record_jobs.top_departments_by_bid_count_job,
+    "top_categories_by_bid_count": record_jobs.top_categories_by_bid_count_job,
+    "top_categories_by_total_quantity": record_jobs.top_categories_by_total_quantity_job,
+    "ministry_concentration": record_jobs.ministry_concentration_job,
+    "summary_statistics": record_jobs.summary_statistics_job,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
