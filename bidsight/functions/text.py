@@ -90,8 +90,3 @@ def is_blank(c: Column | str) -> Column:
     """Null, or nothing but white space."""
     c = col_of(c)
     return c.isNull() | (strip_ws(c) == "")
-
-
-def na_to_null(c: Column | str, tokens: list[str]) -> Column:
-    c = col_of(c)
-    return F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsight.functions import (
-    BID_ID_PATTERN,
     buyer_from_department,
     clean_amount,
     digits_to_int,
@@ -459,7 +458,3 @@ def resolve_winner(positional: DataFrame) -> DataFrame:
         F.when(w.isNull(), F.lit("")).otherwise(w["seller_name"]).alias("winner_name"),
         F.when(w.isNull(), F.lit(0.0)).otherwise(w["total_price"]).alias("awarded_value"),
     )
-
-
-def has_tender_number(c: Column) -> Column:
-    return F.coalesce(c.rlike(BID_ID_PATTERN), F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidsight.functions import has_bid_id, strip_ws
 from bidsight.operators import extract
-from bidsight.plans.ingest import scrape_pages_to_raw
+from bidsight.plans.ingest import completed_ids, scrape_pages_to_raw
 from bidsight.session import work_dir
 from bidsight.sources.tables import read_table
 
@@ -22,11 +22,6 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tender_pages")
 
 
-def completed_bid_ids(checkpoints: DataFrame) -> DataFrame:
-    """Every tender id recorded as completed by any saved checkpoint."""
-    return checkpoints.select(F.explode("completed_bid_ids").alias("bid_id")).distinct()
-
-
 def extract_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return extract.extract_listings(extract.parsed_cards(_pages(spark, root)))
 
@@ -90,7 +85,7 @@ def skip_completed_bids(parsed: DataFrame, completed: DataFrame) -> DataFrame:
 
 def skip_completed_bids_job(spark: SparkSession, root: str) -> DataFrame:
     parsed = extract.parsed_results(_pages(spark, root))
-    return skip_completed_bids(parsed, completed_bid_ids(read_table(spark, root, "crawl_checkpoints")))
+    return skip_completed_bids(parsed, completed_ids(read_table(spark, root, "crawl_checkpoints")))
 
 
 def resume_pending_pages(cards: DataFrame, completed: DataFrame) -> DataFrame:
@@ -108,7 +103,7 @@ def resume_pending_pages(cards: DataFrame, completed: DataFrame) -> DataFrame:
 
 def resume_pending_pages_job(spark: SparkSession, root: str) -> DataFrame:
     cards = extract.parsed_cards(_pages(spark, root))
-    return resume_pending_pages(cards, completed_bid_ids(read_table(spark, root, "crawl_checkpoints")))
+    return resume_pending_pages(cards, completed_ids(read_table(spark, root, "crawl_checkpoints")))
 
 
 def scrape_pages_to_raw_job(spark: SparkSession, root: str) -> DataFrame:

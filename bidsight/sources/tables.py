@@ -35,12 +35,3 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table of ``root`` with its declared schema."""
     return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name)))
-
-
-def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """As :func:`read_table`, but a missing dataset reads as an empty table."""
-    schema = RAW_SCHEMAS[name]
-    path = table_path(root, name)
-    if path.startswith(("/", "file:")) and not os.path.exists(path.removeprefix("file:")):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)

@@ -1,7 +1,5 @@
 """Per-tender analytics on small made-up evaluation rows."""
 
-from pyspark.sql import functions as F
-
 from bidsight.operators import bids, normalize
 
 RAW_COLUMNS = (
