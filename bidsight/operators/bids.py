@@ -1,11 +1,14 @@
 """Per-tender analytics: award flag, pricing, gaps to L1 and anomaly flags.
 
 A tender is evaluated on one result page, so every metric is grouped by the
-page key (``source_page`` for stored evaluation rows, ``page_id`` for rows
-parsed from pages). Metrics are computed as partial aggregates per page and
-joined back to the rows, not as windows: a page that holds an unusually
-large share of rows is then pre-aggregated on the map side and split by
-AQE's skew-join handling instead of landing whole in one task.
+page key (``source_page`` of stored evaluation rows). Those rows arrive as
+separate records, so the metrics are partial aggregates per page joined back
+to the rows, not windows: a page that holds an unusually large share of rows
+is pre-aggregated on the map side and split by AQE's skew-join handling
+instead of landing whole in one task. Rows parsed from a stored page are
+still inside that page's single input row, whose size the HTML bounds; there
+the same statistics are computed in the row
+(:func:`bidsight.operators.extract.evaluate_bids`) with no shuffle at all.
 
 All metrics count repeated rows and run before any deduplication.
 """
@@ -120,13 +123,17 @@ def annotate_rows(
         "_award",
         *[metrics[k].alias(k) for k in ["l1_price", "avg_quote", "price_spread_pct", *ANOMALY_FLAGS]],
     )
-    joined = rows.join(stats, page_col, "left")
+    return with_row_metrics(rows.join(stats, page_col, "left"))
+
+
+def with_row_metrics(rows: DataFrame) -> DataFrame:
+    """Award flag and gaps of each row, given its page's ``l1_price`` and ``_award``."""
     p = F.col("quoted_price")
     l1 = F.col("l1_price")
     gap_ok = F.coalesce((p > 0) & (l1 > 0), F.lit(False))
     awarded = is_financial() & F.coalesce(F.lower("vendor_name") == F.col("_award"), F.lit(False))
     return (
-        joined.withColumn("awarded_flag", awarded)
+        rows.withColumn("awarded_flag", awarded)
         .withColumn("l1_vs_vendor_diff", F.when(gap_ok, round2(p - l1)).otherwise(F.lit(0.0)))
         .withColumn("l1_vs_vendor_pct", F.when(gap_ok, round2((p - l1) / l1 * 100.0)).otherwise(F.lit(0.0)))
         .drop("_award")

@@ -21,7 +21,9 @@ from bidsight.functions import (
     qualified_status,
     strip_ws,
 )
-from bidsight.operators.bids import annotate_rows
+from bidsight.functions.numbers import cents
+from bidsight.functions.text import let
+from bidsight.operators.bids import FINANCIAL_ROUNDS, page_metric_columns, with_row_metrics
 from bidsight.schemas import ANOMALY_FLAGS
 from bidsight.sources.pages import (
     DETAIL_LABELS,
@@ -310,99 +312,159 @@ def map_columns(tables: DataFrame) -> DataFrame:
     return mapped.select("page_id", "panel", "m.field", "m.col_index")
 
 
-def _panel_rows(parsed: DataFrame, panel: str) -> DataFrame:
-    tables = parsed.where(F.col(panel).isNotNull()).select("page_id", _panel_struct(panel).alias("t")).select(
-        "page_id", "t.*"
-    )
-    mapping = F.map_from_entries(header_mapping(F.col("headers"), F.col("panel")))
-    return tables.select("page_id", mapping.alias("cols"), F.posexplode("rows").alias("row_no", "cells")).select(
-        "page_id", F.col("row_no").cast("int").alias("row_no"), "cols", "cells"
-    )
+def _lookup(cols: Column, cells: Column, field: str, default: str = NA) -> Column:
+    """Trimmed cell of ``field``; ``default`` when unmapped, out of range or blank."""
+    idx = F.try_element_at(cols, F.lit(field))
+    cell = F.get(cells, idx)
+    return F.when(idx.isNull() | cell.isNull() | (strip_ws(cell) == ""), F.lit(default)).otherwise(strip_ws(cell))
 
 
-def _lookup(field: str, default: str = NA) -> Column:
-    idx = F.try_element_at(F.col("cols"), F.lit(field))
-    cell = F.get(F.col("cells"), idx)
-    return F.when(idx.isNull() | cell.isNull() | (strip_ws(cell) == ""), F.lit(default)).otherwise(strip_ws(cell))
+def _records(panel: str, build) -> Column:
+    """The panel's non-empty rows as records, rows without a seller dropped.
+
+    ``build(cols, cells, row_no)`` returns the record's field/value pairs.
+    A stored page is one input row whose size its HTML bounds, so the whole
+    table is handled inside that row with array functions.
+    """
+    table = _panel_struct(panel)
+    cols = F.map_from_entries(header_mapping(table["headers"], F.lit(panel)))
+
+    def per_table(t: Column) -> Column:
+        indexed = F.transform(t["rows"], lambda r, i: F.named_struct(F.lit("cells"), r, F.lit("row_no"), i))
+        kept = F.filter(indexed, lambda x: _lookup(t["cols"], x["cells"], "seller_name") != NA)
+        return F.transform(kept, lambda x: F.named_struct(*build(t["cols"], x["cells"], x["row_no"])))
+
+    bound = F.named_struct(F.lit("rows"), table["rows"], F.lit("cols"), cols)
+    return F.when(F.col(panel).isNotNull(), let(bound, per_table)).otherwise(F.array())
+
+
+def _technical(cols: Column, cells: Column, row_no: Column) -> list[Column]:
+    status = _lookup(cols, cells, "tech_status")
+    return [
+        F.lit("row_no"), row_no,
+        F.lit("seller_name"), first_line(_lookup(cols, cells, "seller_name")),
+        F.lit("participated_on"), _lookup(cols, cells, "participated_on"),
+        F.lit("mse_mii_status"), _lookup(cols, cells, "mse_mii_status"),
+        F.lit("tech_status_raw"), status,
+        F.lit("technically_qualified"), qualified_status(status),
+    ]
+
+
+def _financial(cols: Column, cells: Column, row_no: Column) -> list[Column]:
+    return [
+        F.lit("row_no"), row_no,
+        F.lit("seller_name"), first_line(_lookup(cols, cells, "seller_name")),
+        F.lit("offered_item"), _lookup(cols, cells, "offered_item"),
+        F.lit("quoted_price"), F.coalesce(clean_amount(_lookup(cols, cells, "quoted_price", "0")), F.lit(0.0)),
+        F.lit("rank"), first_line(_lookup(cols, cells, "rank")),
+    ]
 
 
 def technical_records(parsed: DataFrame) -> DataFrame:
     """Seller records of every technical table; rows without a seller are dropped."""
-    rows = _panel_rows(parsed, "technical").where(_lookup("seller_name") != NA)
-    status = _lookup("tech_status")
-    return rows.select(
-        "page_id",
-        "row_no",
-        first_line(_lookup("seller_name")).alias("seller_name"),
-        _lookup("participated_on").alias("participated_on"),
-        _lookup("mse_mii_status").alias("mse_mii_status"),
-        status.alias("tech_status_raw"),
-        qualified_status(status).alias("technically_qualified"),
+    return parsed.select("page_id", F.inline(_records("technical", _technical))).select(
+        "page_id", "row_no", "seller_name", "participated_on", "mse_mii_status", "tech_status_raw",
+        "technically_qualified",
     )
 
 
 def financial_records(parsed: DataFrame) -> DataFrame:
     """Seller quotes of every financial table; unreadable prices give 0.0."""
-    rows = _panel_rows(parsed, "financial").where(_lookup("seller_name") != NA)
-    return rows.select(
-        "page_id",
-        "row_no",
-        first_line(_lookup("seller_name")).alias("seller_name"),
-        _lookup("offered_item").alias("offered_item"),
-        F.coalesce(clean_amount(_lookup("quoted_price", "0")), F.lit(0.0)).alias("quoted_price"),
-        first_line(_lookup("rank")).alias("rank"),
+    return parsed.select("page_id", F.inline(_records("financial", _financial))).select(
+        "page_id", "row_no", "seller_name", "offered_item", "quoted_price", "rank"
     )
 
 
-def page_headers(parsed: DataFrame) -> DataFrame:
-    """Per result page: the evaluation rows' tender number and bid status."""
-    return parsed.select(
-        "page_id", evaluation_bid_id().alias("bid_id"), _detail(0).alias("bid_status")
-    )
+def _merged(tech: Column, fin: Column) -> Column:
+    """Both rounds of one page merged on the lower-cased seller name.
 
+    A financial row takes the last technical row of the same name; technical
+    rows whose name no financial row carries follow on their own. Repeated
+    financial rows and repeated technical-only rows all stay.
+    """
 
-def merge_evaluations(parsed: DataFrame) -> DataFrame:
-    """Financial and technical rows of each page merged on the lower-cased seller.
+    def financial_row(f: Column) -> Column:
+        same = F.filter(tech, lambda t: F.lower(t["seller_name"]) == F.lower(f["seller_name"]))
+        return let(F.try_element_at(same, F.lit(-1)), lambda m: F.named_struct(
+            F.lit("row_no"), f["row_no"],
+            F.lit("vendor_name"), f["seller_name"],
+            F.lit("vendor_rank"), f["rank"],
+            F.lit("quoted_price"), f["quoted_price"],
+            F.lit("technically_qualified"), F.coalesce(m["technically_qualified"], F.lit(False)),
+            F.lit("financially_qualified"), F.lit(True),
+            F.lit("remarks"), F.coalesce(m["tech_status_raw"], F.lit(NA)),
+            F.lit("evaluation_round"), F.when(m.isNull(), F.lit("Financial")).otherwise(F.lit("Both")),
+        ))
+
+    def technical_row(t: Column) -> Column:
+        return F.named_struct(
+            F.lit("row_no"), t["row_no"],
+            F.lit("vendor_name"), t["seller_name"],
+            F.lit("vendor_rank"), F.lit(NA),
+            F.lit("quoted_price"), F.lit(0.0),
+            F.lit("technically_qualified"), t["technically_qualified"],
+            F.lit("financially_qualified"), F.lit(False),
+            F.lit("remarks"), t["tech_status_raw"],
+            F.lit("evaluation_round"), F.lit("Technical"),
+        )
 
-    A financial row is matched to the last technical row of the same name;
-    technical rows whose name no financial row carries are kept on their
-    own. Repeated financial rows and repeated technical-only rows all stay.
-    """
-    tech = technical_records(parsed).withColumn("_name", F.lower("seller_name"))
-    fin = financial_records(parsed).withColumn("_name", F.lower("seller_name"))
-    last_tech = tech.groupBy("page_id", "_name").agg(
-        F.max_by(F.struct("tech_status_raw", "technically_qualified"), F.col("row_no")).alias("_t")
+    alone = F.filter(
+        tech, lambda t: ~F.exists(fin, lambda f: F.lower(f["seller_name"]) == F.lower(t["seller_name"]))
     )
-    both = fin.join(last_tech, ["page_id", "_name"], "left").select(
+    return F.concat(F.transform(fin, financial_row), F.transform(alone, technical_row))
+
+
+def merged_pages(parsed: DataFrame) -> DataFrame:
+    """One row per result page: tender number, status and the merged seller rows."""
+    return parsed.select(
         "page_id",
-        "row_no",
-        F.col("seller_name").alias("vendor_name"),
-        F.col("rank").alias("vendor_rank"),
-        "quoted_price",
-        F.coalesce(F.col("_t.technically_qualified"), F.lit(False)).alias("technically_qualified"),
-        F.lit(True).alias("financially_qualified"),
-        F.coalesce(F.col("_t.tech_status_raw"), F.lit(NA)).alias("remarks"),
-        F.when(F.col("_t").isNotNull(), F.lit("Both")).otherwise(F.lit("Financial")).alias("evaluation_round"),
+        evaluation_bid_id().alias("bid_id"),
+        _detail(0).alias("bid_status"),
+        _merged(_records("technical", _technical), _records("financial", _financial)).alias("merged"),
     )
-    tech_only = tech.join(fin.select("page_id", "_name").distinct(), ["page_id", "_name"], "left_anti").select(
-        "page_id",
-        "row_no",
-        F.col("seller_name").alias("vendor_name"),
-        F.lit(NA).alias("vendor_rank"),
-        F.lit(0.0).alias("quoted_price"),
-        "technically_qualified",
-        F.lit(False).alias("financially_qualified"),
-        F.col("tech_status_raw").alias("remarks"),
-        F.lit("Technical").alias("evaluation_round"),
+
+
+def merge_evaluations(parsed: DataFrame) -> DataFrame:
+    """Financial and technical rows of each page merged on the lower-cased seller."""
+    return merged_pages(parsed).select("page_id", "bid_id", "bid_status", F.inline("merged")).select(
+        *EVALUATION_COLUMNS
+    )
+
+
+def _page_statistics(merged: Column) -> Column:
+    """The statistics of :func:`bidsight.operators.bids.page_stats` over one page's rows."""
+    priced = F.filter(merged, lambda x: x["financially_qualified"] & (x["quoted_price"] > 0))
+    prices = F.transform(priced, lambda x: x["quoted_price"])
+    first_l1 = F.get(
+        F.filter(merged, lambda x: x["evaluation_round"].isin(FINANCIAL_ROUNDS) & (x["vendor_rank"] == "L1")), 0
     )
-    merged = both.unionByName(tech_only)
-    return merged.join(page_headers(parsed), "page_id").select(*EVALUATION_COLUMNS)
+    return let(prices, lambda p: F.named_struct(
+        F.lit("_l1"), F.array_min(p),
+        F.lit("_pmax"), F.array_max(p),
+        F.lit("_cents"), F.aggregate(p, F.lit(0).cast("long"), lambda acc, x: acc + cents(x)),
+        F.lit("_n"), F.size(p).cast("long"),
+        F.lit("_nd"), F.size(F.array_distinct(p)).cast("long"),
+        F.lit("_has_l1"), F.exists(merged, lambda x: F.coalesce(x["vendor_rank"] == "L1", F.lit(False))),
+        F.lit("_award"), F.lower(first_l1["vendor_name"]),
+    ))
 
 
 def evaluate_bids(parsed: DataFrame, **thresholds) -> DataFrame:
-    """Merged rows with award flag, gaps to L1 and the five anomaly flags per page."""
-    merged = merge_evaluations(parsed)
-    return annotate_rows(merged, "page_id", order_cols=("row_no",), **thresholds).select(*EVALUATED_COLUMNS)
+    """Merged rows with award flag, gaps to L1 and the five anomaly flags per page.
+
+    Everything is computed inside each page's row (its tables are bounded by
+    the page size), so no shuffle follows the parse.
+    """
+    pages = merged_pages(parsed).select("*", _page_statistics(F.col("merged")).alias("s")).select(
+        "page_id", "bid_id", "bid_status", "merged", "s.*"
+    )
+    metrics = page_metric_columns(**thresholds)
+    per_page = pages.select(
+        "page_id", "bid_id", "bid_status", "merged", "_award",
+        *[metrics[k].alias(k) for k in ["l1_price", "avg_quote", "price_spread_pct", *ANOMALY_FLAGS]],
+    )
+    rows = per_page.select("*", F.inline("merged")).drop("merged")
+    return with_row_metrics(rows).select(*EVALUATED_COLUMNS)
 
 
 def _position_number(c: Column) -> Column:
