@@ -370,6 +370,33 @@ SELECT (SELECT count(*) FROM l) AS total_bids_analyzed,
        (SELECT count(*) FROM e WHERE awarded_flag) AS total_awarded_contracts
 """
 
+LISTINGS_WITHOUT_RESULTS_SQL = f"""
+SELECT DISTINCT {clean_text_sql('bid_id')} AS bid_id FROM listing_records
+WHERE {clean_text_sql('bid_id')} IS NOT NULL
+EXCEPT
+SELECT DISTINCT {clean_text_sql('bid_id')} FROM result_records
+"""
+
+_AWARD = clean_amount_sql("awarded_value")
+VALIDATE_RESULTS_SQL = f"""
+WITH c AS (
+  SELECT _seq, awarded_value,
+         list_filter([CASE WHEN bid_number IS NULL OR {strip_sql('bid_number')} = '' THEN 'missing_bid_number' END,
+                      CASE WHEN winner_name IS NULL OR {strip_sql('winner_name')} = '' THEN 'missing_winner_name' END,
+                      CASE WHEN awarded_value IS NULL OR {strip_sql('awarded_value')} = ''
+                           THEN 'missing_awarded_value' END],
+                     lambda x: x IS NOT NULL) AS missing
+  FROM result_records),
+e AS (
+  SELECT _seq,
+         CASE WHEN len(missing) > 0 THEN missing
+              WHEN {_AWARD} IS NULL THEN ['malformed_value']
+              WHEN {_AWARD} <= 0 THEN ['non_positive_value']
+              ELSE [] END::VARCHAR[] AS errors
+  FROM c)
+SELECT _seq, len(errors) = 0 AS is_valid, errors, []::VARCHAR[] AS warnings FROM e
+"""
+
 QUERIES_SQL = {
     "extract_bid_ids": EXTRACT_BID_IDS_SQL,
     "digits_to_int": DIGITS_TO_INT_SQL,
@@ -398,4 +425,6 @@ QUERIES_SQL = {
     "top_categories_by_total_quantity": TOP_CATEGORIES_BY_TOTAL_QUANTITY_SQL,
     "ministry_concentration": MINISTRY_CONCENTRATION_SQL,
     "summary_statistics": SUMMARY_STATISTICS_SQL,
+    "listings_without_results": LISTINGS_WITHOUT_RESULTS_SQL,
+    "validate_results": VALIDATE_RESULTS_SQL,
 }

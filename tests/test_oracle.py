@@ -35,6 +35,8 @@ JOBS = {
     "top_categories_by_total_quantity": record_jobs.top_categories_by_total_quantity_job,
     "ministry_concentration": record_jobs.ministry_concentration_job,
     "summary_statistics": record_jobs.summary_statistics_job,
+    "listings_without_results": record_jobs.listings_without_results_job,
+    "validate_results": record_jobs.validate_results_job,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
