@@ -120,3 +120,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, normalize.normalize_evaluations(raw.coalesce(1)).collect()))
     many = sorted(map(tuple, normalize.normalize_evaluations(raw.repartition(7)).collect()))
     assert one == many
+
+
+def test_hot_keys_keep_exactly_the_first_row(spark):
+    # Most rows share one (tender, vendor) key or a null tender id, spread over many partitions.
+    rows = [(p % 40, i, "Hot Vendor", "L1", str(100 + i), "True", "Both",
+             None if i % 3 == 0 else "GEM/2026/B/1") for p in range(40) for i in range(30)]
+    rows += [(100, 0, "Other", "L1", "50", "True", "Both", "GEM/2026/B/2")]
+    raw = raw_rows(spark, rows).repartition(16)
+    out = normalize.normalize_evaluations(raw).collect()
+    keys = sorted((r["bid_id"] or "", r["vendor_name"], r["_seq"]) for r in out)
+    seqs = {(bid or None): seq for bid, _, seq in keys}
+    assert len(out) == 3
+    assert seqs[None] == 0 and seqs["GEM/2026/B/1"] == 1 and seqs["GEM/2026/B/2"] == len(rows) - 1
