@@ -28,6 +28,7 @@ from bidsight.functions import (
 )
 from bidsight.operators import bids, normalize, quality, reports, validate
 from bidsight.schemas import DATASET_EVALUATIONS, DATASET_LISTINGS, DATASET_RESULTS
+from bidsight.operators.incremental import stage
 from bidsight.plans import incremental_jobs, pipelines
 from bidsight.schemas import CLEAN_LISTINGS
 from bidsight.session import work_dir
@@ -257,7 +258,9 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_report_job(spark: SparkSession, root: str) -> DataFrame:
     listings, results, evaluations = _normalized(spark, root)
-    return quality.integrity_report(listings, results, evaluations)
+    return quality.integrity_report(
+        listings, _staged(spark, results, "integrity_report"), _staged(spark, evaluations, "integrity_report")
+    )
 
 
 # Reports ----------------------------------------------------------------------------------
@@ -338,12 +341,29 @@ def top_categories_by_total_quantity_job(spark: SparkSession, root: str) -> Data
     return reports.top_categories_by_total_quantity(_report_listings(spark, root))
 
 
+def _staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as a table under the checkpoint folder and read back.
+
+    Jobs with many sections read the same cleaned input in every section. The
+    text cleaner's JVM normalization call is marked nondeterministic, so
+    Spark would not share that work between sections; a written table makes
+    every section read the stored rows instead of recleaning them.
+    """
+    return stage(df, work_dir(spark, job))
+
+
 def report_long_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_long(_report_listings(spark, root), _report_evaluations(spark, root))
+    return reports.report_long(
+        _staged(spark, _report_listings(spark, root), "report_long"),
+        _staged(spark, _report_evaluations(spark, root), "report_long"),
+    )
 
 
 def executive_findings_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.executive_findings(_report_listings(spark, root), _report_evaluations(spark, root))
+    return reports.executive_findings(
+        _staged(spark, _report_listings(spark, root), "executive_findings"),
+        _staged(spark, _report_evaluations(spark, root), "executive_findings"),
+    )
 
 
 def vendor_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
@@ -356,6 +376,8 @@ def ministry_competition_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bid_risk_table_job(spark: SparkSession, root: str) -> DataFrame:
     listings, results, evaluations = _normalized(spark, root)
+    results = _staged(spark, results, "bid_risk_table")
+    evaluations = _staged(spark, evaluations, "bid_risk_table")
     mismatched = quality.inconsistent_winners(evaluations, results)
     return reports.bid_risk_table(
         reports.report_input(listings),
