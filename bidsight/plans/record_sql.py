@@ -397,6 +397,18 @@ e AS (
 SELECT _seq, len(errors) = 0 AS is_valid, errors, []::VARCHAR[] AS warnings FROM e
 """
 
+VENDOR_SCORECARD_SQL = f"""
+WITH e AS ({REPORT_EVALUATIONS})
+SELECT vendor_name, count(*) AS evaluation_rows, count(DISTINCT bid_id) AS tenders,
+       count(*) FILTER (WHERE awarded_flag) AS wins,
+       round(wins / evaluation_rows * 100, 1) AS win_rate_pct,
+       sum(anomaly_single_vendor::INT + anomaly_low_participation::INT + anomaly_duplicate_price::INT
+           + anomaly_missing_rank::INT + anomaly_abnormal_spread::INT) AS anomaly_flags,
+       count(*) FILTER (WHERE financially_qualified AND quoted_price > 0) AS priced_rows,
+       round(avg(l1_vs_vendor_pct) FILTER (WHERE financially_qualified AND quoted_price > 0), 2) AS avg_gap_pct
+FROM e WHERE vendor_name IS NOT NULL GROUP BY vendor_name
+"""
+
 QUERIES_SQL = {
     "extract_bid_ids": EXTRACT_BID_IDS_SQL,
     "digits_to_int": DIGITS_TO_INT_SQL,
@@ -427,4 +439,5 @@ QUERIES_SQL = {
     "summary_statistics": SUMMARY_STATISTICS_SQL,
     "listings_without_results": LISTINGS_WITHOUT_RESULTS_SQL,
     "validate_results": VALIDATE_RESULTS_SQL,
+    "vendor_scorecard": VENDOR_SCORECARD_SQL,
 }

@@ -37,6 +37,7 @@ JOBS = {
     "summary_statistics": record_jobs.summary_statistics_job,
     "listings_without_results": record_jobs.listings_without_results_job,
     "validate_results": record_jobs.validate_results_job,
+    "vendor_scorecard": record_jobs.vendor_scorecard_job,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
