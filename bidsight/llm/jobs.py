@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsight.llm import html, language, mixing, packing, pii, quality, simhash
+from bidsight.llm import html, language, mixing, packing, pii, quality, simhash, top_products, vectors
 from bidsight.llm.tables import id_bucket, read, prepare_workers
 
 KEEP_QUALITY = 0.7
@@ -62,3 +62,13 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", html.main_text_column(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings that nearly point the same way."""
+    return vectors.near_duplicate_vectors(read(spark, folder, "embeddings"), min_cosine=0.93)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    return top_products.top_products(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
