@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +44,27 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Workers on other machines, and those started from another folder, could not
+    import it otherwise.
+    """
+    package = Path(__file__).parent
+    name = f"{package.name}.zip"
+    if name in spark.sparkContext._python_includes:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="bidsight-package-"), name)
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -73,8 +93,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, "bidsight-runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    return path
+    return os.path.join(checkpoint_root(spark), "bidsight-runs", f"{job}-{uuid.uuid4().hex[:12]}")
