@@ -49,11 +49,11 @@ def _search(axes: np.ndarray, head: int, k: int) -> Callable[[pd.DataFrame, pd.D
         if len(queries) and len(block):
             block = block.sort_values(["length", "vec_id"], ascending=[False, True])
             ids, rows = block["vec_id"].to_numpy(), np.array(block["vector"].tolist())
-            asked, query_ids = np.array(queries["vector"].tolist()), queries["vec_id"].to_numpy()
+            asked, query_ids = np.array(queries["query"].tolist()), queries["query_id"].to_numpy()
             turned, turned_rows = asked @ axes, rows @ axes
             rest = np.linalg.norm(turned[:, head:], axis=1)
             rest_rows = np.linalg.norm(turned_rows[:, head:], axis=1)
-            lengths, row_lengths = queries["length"].to_numpy(), block["length"].to_numpy()
+            lengths, row_lengths = queries["query_length"].to_numpy(), block["length"].to_numpy()
             bar = queries["bar"].to_numpy(np.float64, na_value=-np.inf).copy()
             best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(asked)
             for start in range(0, len(rows), CHUNK):
@@ -111,9 +111,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     search = _search(*rotation(np.array(sample.tolist())), k)
     candidates = rows.select("vec_id", "vector", "length", "block")
-    queries = rows.where("asked").select("vec_id", "vector", "length")
+    queries = rows.where("asked").select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("length").alias("query_length")
+    )
     parts = max(1, -(-queries.count() // QUERY_BLOCK))
-    queries = queries.withColumn("part", F.pmod(F.hash("vec_id"), F.lit(parts)))
+    queries = queries.withColumn("part", F.pmod(F.hash("query_id"), F.lit(parts)))
 
     def visit(asked: DataFrame, block: DataFrame) -> DataFrame:
         spread = block.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
@@ -124,10 +126,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
         visit(queries.withColumns({"block": F.lit(0), "bar": F.lit(None).cast("double")}), candidates.where("block = 0")), "first-products"
     )
     bars = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("bar"))
-    reach = queries.join(bars, F.col("vec_id") == F.col("query_id"), "left").drop("query_id")
+    reach = queries.join(bars, "query_id", "left")
     others = (
         reach.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks - 1))) if blocks > 1 else F.lit(0))
-        .join(longest, "block").where("block > 0 and (bar is null or length * longest * (1 + 1e-9) + 1e-6 >= bar)").drop("longest")
+        .join(longest, "block").where("block > 0 and (bar is null or query_length * longest * (1 + 1e-9) + 1e-6 >= bar)").drop("longest")
     )
     found = first.unionByName(visit(others, candidates.where("block > 0"))) if blocks > 1 else first
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
