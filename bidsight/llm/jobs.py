@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsight.llm import html, language, mixing, packing, pii, quality, simhash, top_products, vectors
+from bidsight.llm import html, language, mixing, packing, pii, quality, repeats, simhash, top_products, vectors
 from bidsight.llm.tables import id_bucket, read, prepare_workers
 
 KEEP_QUALITY = 0.7
@@ -72,3 +72,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others."""
     return top_products.top_products(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    left = repeats.remove_repeats(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

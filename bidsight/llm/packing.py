@@ -37,24 +37,24 @@ CACHED_WORDS = 400_000
 
 
 class WordTokens(dict):
-    """Token ids (as bytes) of words after a space, tokenized when first seen."""
+    """Token ids (as bytes) of words after a given character, tokenized when first seen."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[str], bytes], before: str) -> None:
+        self.encode, self.before = encode, before
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = self.encode(" " + word)
+        ids = self[word] = self.encode(self.before + word)
         return ids
 
 
 def token_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """Text to its token ids as little-endian unsigned 32-bit integers.
 
-    Tokens of a byte-level vocabulary never reach over a single space, other than as
-    its first character, so the words between single spaces are tokenized one by one and
-    remembered. Texts with runs of white space around spaces go through whole.
+    Tokens of a byte-level vocabulary never reach over a single space or line feed between
+    words, other than as their first character, so words are tokenized one by one and
+    remembered. Texts with longer runs of white space go through whole.
     """
     from tokenizers import Tokenizer
 
@@ -63,13 +63,17 @@ def token_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    words = WordTokens(encode)
+    after_space, after_line = WordTokens(encode, " "), WordTokens(encode, "\n")
 
     def encode_by_word(text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if "" in rest:
-            return encode(text)
-        return encode(first) + b"".join(map(words.__getitem__, rest))
+        ids = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            if not first or first[0].isspace() or "" in rest:
+                return encode(text)
+            ids.append(after_line[first] if ids else encode(first))
+            ids += map(after_space.__getitem__, rest)
+        return b"".join(ids)
 
     return encode_by_word
 
