@@ -152,9 +152,10 @@ def _sort_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Find repeats among the texts of each anchor, in a partition sorted by anchor."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["anchor"].duplicated(keep=False)]
         starts = repeated_starts(rows["around"].tolist(), rows["first"].to_numpy())
         spans = [_spans(s) for s in starts]
-        return pd.DataFrame({"anchor": rows["anchor"], "around": rows["around"], "spans": spans})[[bool(s) for s in spans]]
+        return rows[["anchor", "print"]].assign(spans=spans)[[bool(s) for s in spans]]
 
     rest = None
     for batch in batches:
@@ -175,7 +176,7 @@ def _compare_strings(texts: DataFrame) -> DataFrame:
     earliest = strings.groupBy("string").agg(F.min("first").alias("earliest"))
     return (
         strings.join(earliest, "string").where("earliest < first")
-        .groupBy("anchor", "around").agg(F.flatten(F.collect_list(F.array("at", F.col("at") + LENGTH))).alias("spans"))
+        .groupBy("anchor", "print").agg(F.flatten(F.collect_list(F.array("at", F.col("at") + LENGTH))).alias("spans"))
     )
 
 
@@ -215,23 +216,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors"
     )
     around = staged(
-        long_enough.join(wanted, "doc_id").mapInPandas(_around, "anchor long, around binary, doc_id long, start long"), "around"
-    )
-    texts = staged(around.groupBy("anchor", "around").agg(F.min("doc_id").alias("first")), "texts")
-    sizes = texts.groupBy("anchor").count().where("count > 1")
-    some, many = (
-        texts.join(sizes.where(f"count {which} {SORTED_TEXTS}"), "anchor", "left_semi") for which in ("<=", ">")
+        long_enough.join(wanted, "doc_id").mapInPandas(_around, "anchor long, around binary, doc_id long, start long")
+        .withColumns({"print": F.xxhash64("around"), "size": F.length("around").cast("long")}),
+        "around",
     )
+    texts = staged(around.groupBy("anchor", "print", "around").agg(F.min("doc_id").alias("first")), "texts")
+    # Stored, so that Spark knows how small it is.
+    crowded = staged(texts.groupBy("anchor").count().where(f"count > {SORTED_TEXTS}").select("anchor"), "crowded")
     overlaps = (
-        some.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInPandas(_sort_texts, "anchor long, around binary, spans array<long>")
-        .unionByName(_compare_strings(many).withColumn("spans", F.col("spans").cast("array<long>")))
+        texts.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+        .mapInPandas(_sort_texts, "anchor long, print long, spans array<long>")
+        .unionByName(
+            _compare_strings(texts.join(crowded, "anchor", "left_semi")).withColumn("spans", F.col("spans").cast("array<long>"))
+        )
     )
-    judged = texts.join(overlaps, ["anchor", "around"], "left")
-    whole = F.array(F.lit(0).cast("long"), F.length("around").cast("long"))
+    judged = texts.select("anchor", "print", "first").join(overlaps, ["anchor", "print"], "left")
     removed = (
-        around.join(judged, ["anchor", "around"])
-        .withColumn("spans", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(F.col("spans")))
+        around.select("anchor", "print", "doc_id", "start", "size").join(judged, ["anchor", "print"])
+        .withColumn("spans", F.when(F.col("doc_id") > F.col("first"), F.array(F.lit(0).cast("long"), "size")).otherwise(F.col("spans")))
         .where("spans is not null")
         .groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("removed"))
     )

@@ -35,7 +35,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
