@@ -73,11 +73,11 @@ def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at, own = anchors(data)
             for p, anchor in zip(at[np.isin(own, shared)].tolist(), own[np.isin(own, shared)].tolist()):
                 start = max(0, p - REACH)
-                rows.append((anchor, data[start : p + LENGTH], doc_id, start))
+                rows.append((anchor, data[start : p + LENGTH], p - start, doc_id, start))
             if len(rows) > 100_000:
-                yield pd.DataFrame(rows, columns=["anchor", "around", "doc_id", "start"])
+                yield pd.DataFrame(rows, columns=["anchor", "around", "lead", "doc_id", "start"])
                 rows = []
-        yield pd.DataFrame(rows, columns=["anchor", "around", "doc_id", "start"])
+        yield pd.DataFrame(rows, columns=["anchor", "around", "lead", "doc_id", "start"])
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -148,14 +148,27 @@ def _spans(starts: np.ndarray) -> list[int]:
     return np.stack([starts[np.append(0, gap + 1)], starts[np.append(gap, len(starts) - 1)] + LENGTH], axis=1).ravel().tolist()
 
 
+def _may_repeat(rows: pd.DataFrame) -> np.ndarray:
+    """Whether another text has the same anchor and the same half of ``REACH`` bytes before or after it.
+
+    A string of ``LENGTH`` bytes holds at least one of the halves beside its anchor.
+    """
+    half, may = REACH // 2, np.zeros(len(rows), bool)
+    for begin in (-half, ANCHOR):
+        beside = [t[a + begin : a + begin + half] if a + begin >= 0 else b"" for t, a in zip(rows["around"], rows["lead"])]
+        keys = pd.DataFrame({"anchor": rows["anchor"].to_numpy(), "beside": beside})
+        may |= keys.duplicated(keep=False).to_numpy() & (keys["beside"].map(len) == half).to_numpy()
+    return may
+
+
 def _sort_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Find repeats among the texts of each anchor, in a partition sorted by anchor."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[rows["anchor"].duplicated(keep=False)]
-        starts = repeated_starts(rows["around"].tolist(), rows["first"].to_numpy())
-        spans = [_spans(s) for s in starts]
-        return rows[["anchor", "print"]].assign(spans=spans)[[bool(s) for s in spans]]
+        rows = rows[_may_repeat(rows)]
+        starts = repeated_starts(rows["around"].tolist(), rows["first"].to_numpy()) if len(rows) else []
+        spans = pd.Series([_spans(s) for s in starts], index=rows.index, dtype=object)
+        return rows[["anchor", "print"]].assign(spans=spans)[spans.map(bool).astype(bool)]
 
     rest = None
     for batch in batches:
@@ -216,11 +229,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors"
     )
     around = staged(
-        long_enough.join(wanted, "doc_id").mapInPandas(_around, "anchor long, around binary, doc_id long, start long")
-        .withColumns({"print": F.xxhash64("around"), "size": F.length("around").cast("long")}),
+        long_enough.join(wanted, "doc_id").mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long")
+        .withColumns({"print": F.xxhash64("around", "lead"), "size": F.length("around").cast("long")}),
         "around",
     )
-    texts = staged(around.groupBy("anchor", "print", "around").agg(F.min("doc_id").alias("first")), "texts")
+    texts = staged(around.groupBy("anchor", "print", "lead", "around").agg(F.min("doc_id").alias("first")), "texts")
     # Stored, so that Spark knows how small it is.
     crowded = staged(texts.groupBy("anchor").count().where(f"count > {SORTED_TEXTS}").select("anchor"), "crowded")
     overlaps = (
