@@ -223,7 +223,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    found = long_enough.mapInPandas(_all_anchors, "anchor long, doc_id long")
+    # Dealt out by anchor once, for both the count of its documents and the join back.
+    found = long_enough.mapInPandas(_all_anchors, "anchor long, doc_id long").repartition("anchor")
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     wanted = staged(
         found.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors"
