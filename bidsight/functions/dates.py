@@ -54,13 +54,15 @@ def _stamp(shape: Column) -> Column:
         clock = F.when((hour < 1) | (hour > 12), F.lit(None)).otherwise(
             F.pmod(hour, F.lit(12)) + F.when(is_pm, 12).otherwise(0)
         )
+        year, second = _number(parts, F.when(day_first, 2).otherwise(0)), _number(parts, 5)
+        # Spark reads second 60 as the next minute, and knows a year 0.
         return F.try_make_timestamp_ntz(
-            _number(parts, F.when(day_first, 2).otherwise(0)),
+            F.when((year >= 1) & (second < 60), year),
             _number(parts, 1),
             _number(parts, F.when(day_first, 0).otherwise(2)),
             F.when(shape["twelve_hour"], clock).otherwise(hour),
             _number(parts, 4),
-            _number(parts, 5).cast("decimal(16,6)"),
+            second.cast("decimal(16,6)"),
         )
 
     return let(F.split(shape["source"], "[^0-9]+"), build)

@@ -25,7 +25,7 @@ def split_department(c: Column | str) -> tuple[Column, Column, Column]:
 
 def _split_parts(d: Column) -> Column:
     has_slash = d.contains("/")
-    rest = F.substring(d, F.instr(d, "/") + 1, F.lit(1 << 30))
+    rest = F.substring(d, F.instr(d, "/") + 1, F.length(d))
     pieces = F.filter(F.transform(F.split(d, "/"), _trim_expr), lambda x: x != "")
     return F.struct(
         F.when(has_slash, strip_ws(F.substring_index(d, "/", 1))).alias("ministry"),
@@ -47,4 +47,5 @@ def split_items(c: Column | str) -> Column:
 
 def items_count(c: Column | str) -> Column:
     """Number of elements of a stored item list, 0 when the list is null."""
-    return F.coalesce(F.size(col_of(c)), F.lit(0)).cast("long")
+    items = col_of(c)
+    return F.when(items.isNull(), 0).otherwise(F.size(items)).cast("long")

@@ -100,7 +100,6 @@ def parsed_cards(pages: DataFrame) -> DataFrame:
         listing_pages(pages)
         .select("page_id", "url", "batch_no", "_seq", "html")
         .mapInPandas(parse_listing_pages, LISTING_PAGE_SCHEMA)
-        .repartition("page_id")
     )
     return parsed.select("page_id", "url", "batch_no", "_seq", F.posexplode("cards").alias("pos", "c")).select(
         "page_id", "url", "batch_no", "_seq", (F.col("pos") + 1).cast("int").alias("card_no"), "c.*"
@@ -110,15 +109,13 @@ def parsed_cards(pages: DataFrame) -> DataFrame:
 def parsed_results(pages: DataFrame) -> DataFrame:
     """One row per result page with its raw details and evaluation tables.
 
-    The parsed pages are hash-partitioned by page id, so every branch of a
-    plan that uses them (technical rows, financial rows, page headers)
-    reuses that one exchange and each page is parsed once.
+    What follows works within these rows. A job with several branches over them
+    stages them first, so that each page is parsed once.
     """
     return (
         result_pages(pages)
         .select("page_id", "url", "batch_no", "_seq", "html")
         .mapInPandas(parse_result_pages, RESULT_PAGE_SCHEMA)
-        .repartition("page_id")
     )
 
 

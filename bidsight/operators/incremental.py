@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidsight.session import checkpoint_root
+from bidsight.sources.paths import table_exists
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
@@ -37,13 +38,8 @@ def new_rows(batch: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataF
     return batch.join(stored, condition, "left_anti")
 
 
-def table_exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
-
-
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if table_exists(path):
+    if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

@@ -37,6 +37,7 @@ from bidsight.schemas import (
     RESULT_RECORDS,
 )
 from bidsight.sources.files import read_clean_csv, write_csv, write_json
+from bidsight.sources.paths import path_exists
 
 RAW_SCHEMAS = {
     DATASET_LISTINGS: LISTING_RECORDS,
@@ -70,8 +71,7 @@ DEDUP_KEYS = {
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """A raw dataset with its declared schema; missing or unreadable means empty."""
-    local = path.removeprefix("file:")
-    if local.startswith("/") and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(schema).option("ignoreCorruptFiles", True).format(fmt).load(path)

@@ -28,6 +28,7 @@ from bidsight.plans.incremental_jobs import (
 )
 from bidsight.schemas import ANOMALY_FLAGS, CLEAN_LISTINGS, EVALUATION_RECORDS, LISTING_RECORDS
 from bidsight.session import checkpoint_root
+from bidsight.sources.paths import path_exists
 from bidsight.sources.tables import spread
 
 
@@ -122,7 +123,7 @@ def stream_anomaly_counts(
         current.withColumn("batch_id", F.lit(epoch_id).cast("long")).write.mode("append").parquet(report_path)
 
     run_file_stream(spark, source, EVALUATION_RECORDS, handle, checkpoint_dir, files_per_trigger)
-    if not os.path.exists(report_path.removeprefix("file:")):
+    if not path_exists(spark, report_path):
         return reports.anomaly_report(spark.createDataFrame([], FLAG_LOG))
     # One report row per processed batch; the current report is the latest.
     history = spark.read.parquet(report_path)
