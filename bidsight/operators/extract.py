@@ -240,14 +240,15 @@ def _detail(i: int) -> Column:
     return F.coalesce(strip_ws(F.get(F.col("details"), i)), F.lit(NA))
 
 
+def detail_columns() -> list[Column]:
+    """Tender number and the ten labelled detail fields of a parsed result page."""
+    assert len(DETAIL_COLUMNS) == len(DETAIL_LABELS)
+    return [details_bid_id().alias("bid_id"), *[_detail(i).alias(name) for i, name in enumerate(DETAIL_COLUMNS)]]
+
+
 def extract_bid_details(parsed: DataFrame) -> DataFrame:
     """Tender number and the ten labelled detail fields of every result page."""
-    assert len(DETAIL_COLUMNS) == len(DETAIL_LABELS)
-    return parsed.select(
-        "page_id",
-        details_bid_id().alias("bid_id"),
-        *[_detail(i).alias(name) for i, name in enumerate(DETAIL_COLUMNS)],
-    )
+    return parsed.select("page_id", *detail_columns())
 
 
 def _strip_cells(rows: Column) -> Column:
@@ -468,8 +469,8 @@ def _position_number(c: Column) -> Column:
     return F.when(c.rlike("^[0-9]+$"), F.coalesce(c.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
 
 
-def positional_sellers(parsed: DataFrame) -> DataFrame:
-    """Both seller lists of each result page read by cell position."""
+def seller_lists() -> list[Column]:
+    """Both seller lists of a parsed result page, read by cell position."""
 
     def usable(panel: str) -> Column:
         rows = F.coalesce(_strip_cells(F.col(f"{panel}.rows")), F.array().cast("array<array<string>>"))
@@ -495,7 +496,12 @@ def positional_sellers(parsed: DataFrame) -> DataFrame:
             F.coalesce(first_line(F.get(r, 4)), F.lit(NA)).alias("rank"),
         ),
     )
-    return parsed.select("page_id", technical.alias("technical_sellers"), financial.alias("financial_sellers"))
+    return [technical.alias("technical_sellers"), financial.alias("financial_sellers")]
+
+
+def positional_sellers(parsed: DataFrame) -> DataFrame:
+    """Both seller lists of each result page read by cell position."""
+    return parsed.select("page_id", *seller_lists())
 
 
 def winner_entry(sellers: Column) -> Column:
@@ -509,11 +515,15 @@ def winner_entry(sellers: Column) -> Column:
     )
 
 
-def resolve_winner(positional: DataFrame) -> DataFrame:
-    """Winner and awarded value of each page, as the portal's result record gives them."""
+def winner_columns() -> list[Column]:
+    """Winner and awarded value of a page, given its ``financial_sellers``."""
     w = winner_entry(F.col("financial_sellers"))
-    return positional.select(
-        "page_id",
+    return [
         F.when(w.isNull(), F.lit("")).otherwise(w["seller_name"]).alias("winner_name"),
         F.when(w.isNull(), F.lit(0.0)).otherwise(w["total_price"]).alias("awarded_value"),
-    )
+    ]
+
+
+def resolve_winner(positional: DataFrame) -> DataFrame:
+    """Winner and awarded value of each page, as the portal's result record gives them."""
+    return positional.select("page_id", *winner_columns())

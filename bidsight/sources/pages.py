@@ -38,7 +38,7 @@ IMPLIED_CLOSE = {
     "li": {"li"},
     "p": {"p"},
 }
-_SCOPE_TAGS = {"table", "div", "body", "html"}
+_SCOPE_TAGS = {"table", "ul", "ol", "div", "body", "html"}
 
 _BLOCK_MARK = "\x00"
 _BREAK_MARK = "\x01"
@@ -58,11 +58,13 @@ class Element:
         return self.attrs.get("class", "").split()
 
     def elements(self) -> Iterator[Element]:
-        """Descendant elements in document order."""
-        for child in self.children:
+        """Descendant elements in document order, however deeply nested."""
+        pending = self.children[::-1]
+        while pending:
+            child = pending.pop()
             if isinstance(child, Element):
                 yield child
-                yield from child.elements()
+                pending.extend(reversed(child.children))
 
     def first(self, predicate) -> Element | None:
         return next((e for e in self.elements() if predicate(e)), None)
@@ -83,13 +85,15 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
         if not closes:
             return
+        outermost = None
         for i in range(len(self.stack) - 1, 0, -1):
             open_tag = self.stack[i].tag
             if open_tag in closes:
-                del self.stack[i:]
-                return
-            if open_tag in _SCOPE_TAGS:
-                return
+                outermost = i
+            elif open_tag in _SCOPE_TAGS:
+                break
+        if outermost is not None:
+            del self.stack[outermost:]
 
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)
@@ -113,9 +117,13 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Element:
+    """Element tree of a page; of one that breaks off in a malformed declaration, what precedes it."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    try:
+        builder.feed(html or "")
+        builder.close()
+    except AssertionError:  # how html.parser rejects an unknown <![...] section
+        pass
     return builder.root
 
 
@@ -126,24 +134,18 @@ def text_of(element: Element | None) -> str | None:
     if element.rendered is not None:
         return element.rendered
     parts: list[str] = []
-
-    def walk(node: Element) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                parts.append(re.sub(r"[ \t\n\r\f]+", " ", child))
-            elif child.tag == "br":
-                parts.append(_BREAK_MARK)
-            elif child.tag in ("script", "style", "head", "title"):
-                continue
-            else:
-                block = child.tag in BLOCK_TAGS
-                if block:
-                    parts.append(_BLOCK_MARK)
-                walk(child)
-                if block:
-                    parts.append(_BLOCK_MARK)
-
-    walk(element)
+    pending = element.children[::-1]
+    while pending:
+        child = pending.pop()
+        if isinstance(child, str):
+            parts.append(re.sub(r"[ \t\n\r\f]+", " ", child))
+        elif child.tag == "br":
+            parts.append(_BREAK_MARK)
+        elif child.tag not in ("script", "style", "head", "title"):
+            edge = [_BLOCK_MARK] if child.tag in BLOCK_TAGS else []
+            parts.extend(edge)
+            pending.extend(edge)
+            pending.extend(reversed(child.children))
     text = "".join(parts)
     text = re.sub(rf"[ {_BLOCK_MARK}]*{_BLOCK_MARK}[ {_BLOCK_MARK}]*", "\n", text)
     text = re.sub(rf" *{_BREAK_MARK} *", "\n", text)
@@ -155,7 +157,11 @@ def text_of(element: Element | None) -> str | None:
 def _href(element: Element | None, base: str) -> str | None:
     if element is None:
         return None
-    return urljoin(base, element.attrs.get("href", ""))
+    href = element.attrs.get("href", "")
+    try:
+        return urljoin(base, href)
+    except ValueError:  # not an address, such as http://[x
+        return href
 
 
 def _has_class(token: str):
@@ -293,26 +299,32 @@ def _panel(root: Element, panel_id: str) -> dict | None:
     panel = root.first(lambda e: e.attrs.get("id") == panel_id)
     if panel is None:
         return None
-    tables = [e for e in panel.elements() if e.tag == "table"]
-    headers = [text_of(e) for t in tables for e in t.elements() if e.tag == "th"]
-    if not headers:
-        headers = [
-            text_of(e)
-            for t in tables
-            for head in t.elements()
-            if head.tag == "thead"
-            for e in head.elements()
-            if e.tag == "td"
-        ]
-    rows = []
-    for table in tables:
-        for tr in (e for e in table.elements() if e.tag == "tr"):
-            section = tr.parent
-            while section is not None and section is not table and section.tag not in ("thead", "tbody", "tfoot"):
-                section = section.parent
-            if section is table or (section is not None and section.tag == "tbody"):
-                rows.append([text_of(td) for td in tr.elements() if td.tag == "td"])
-    return {"headers": headers, "rows": rows}
+    headers: list[str | None] = []
+    head_cells: list[str | None] = []
+    rows: list[list[str | None]] = []
+    row_of: dict[int, list[str | None]] = {}
+    # The nearest row and section of each element, so that a nested table is read once and on its own.
+    context = {id(panel): (None, None)}
+    for e in panel.elements():
+        row, section = context[id(e.parent)]
+        if e.tag == "table":
+            row, section = None, "tbody"
+        elif section is not None and e.tag in ("thead", "tbody", "tfoot"):
+            section = e.tag
+        elif section is not None and e.tag == "tr":
+            row = e
+            if section == "tbody":
+                row_of[id(e)] = []
+                rows.append(row_of[id(e)])
+        elif section is not None and e.tag == "th":
+            headers.append(text_of(e))
+        elif section is not None and e.tag == "td":
+            if section == "thead":
+                head_cells.append(text_of(e))
+            if id(row) in row_of:
+                row_of[id(row)].append(text_of(e))
+        context[id(e)] = (row, section)
+    return {"headers": headers or head_cells, "rows": rows}
 
 
 def _detail_value(root: Element, label: str) -> str | None:

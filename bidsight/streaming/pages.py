@@ -1,15 +1,15 @@
 """Streaming page ingest: stored pages arrive in batches and keep the tables current.
 
-Each micro-batch of pages is parsed once. Result pages whose tender is
-already completed (stored by an earlier batch) are skipped; the rest are
-evaluated per page (merged rounds, award flag, gaps, anomaly flags). For
-each key, the row of the earliest page in stream order, then the first in
-merge order (financial rows, then technical rows, by row number), is
-appended if the key is new. Rows with an unreadable tender number go to a
-reject table. Evaluations and results are written first, listings last,
-and the completed-tender table after the data, so that a batch replayed
-after a failure re-derives and re-skips the same rows. Counters of every
-batch are kept in a metrics table.
+Each micro-batch of pages is parsed once. Result pages whose text an earlier
+batch has processed are skipped before they are parsed; the rest are evaluated
+per page (merged rounds, award flag, gaps, anomaly flags). For each key, the row
+of the earliest page in stream order, then the first in merge order (financial
+rows, then technical rows, by row number), is appended if the key is new, so a
+later page of a stored tender adds the sellers that were missing and changes
+nothing else. Rows with an unreadable tender number go to a reject table.
+Evaluations and results are written first, listings last. The counters of the
+batch follow, and then the tenders and page texts it has completed, so that a
+batch replayed after a failure derives the same rows and counters again.
 """
 
 from __future__ import annotations
@@ -23,11 +23,20 @@ from bidsight.functions import has_bid_id
 from bidsight.operators import extract
 from bidsight.operators.incremental import append_new_keys, read_target, stage
 from bidsight.operators.reports import flag_count
-from bidsight.plans.ingest import METRIC_COLUMNS, card_listings, raw_listing_rows, result_rows, success_rate
+from bidsight.plans.ingest import (
+    METRIC_COLUMNS,
+    accepted_evaluations,
+    card_listings,
+    raw_listing_rows,
+    result_rows,
+    success_rate,
+)
 from bidsight.schemas import TENDER_PAGES
 from bidsight.streaming.appends import run_file_stream
 
 NA = extract.NA
+BID_ID = "bid_id string"
+TEXT_HASH = "text_hash string"
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order) -> DataFrame:
@@ -40,19 +49,20 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     """Apply one batch of stored pages to the tables under ``out_dir``."""
     spark = pages.sparkSession
     paths = {name: os.path.join(out_dir, name) for name in [
-        "vendor_evaluations", "bid_results", "bid_listings", "rejects", "completed", "metrics"
+        "vendor_evaluations", "bid_results", "bid_listings", "rejects", "metrics", "completed", "page_texts"
     ]}
     staging = os.path.join(out_dir, "_staging", f"batch_{batch_id}")
-    parsed = stage(extract.parsed_results(pages), os.path.join(staging, "parsed_results"))
+    result_pages = extract.result_pages(pages).withColumn("text_hash", F.sha2("html", 256))
+    processed = read_target(spark, paths["page_texts"], TEXT_HASH)
+    changed = result_pages.join(processed, "text_hash", "left_anti")
+    parsed = stage(extract.parsed_results(changed), os.path.join(staging, "parsed_results"))
     tender = parsed.select("page_id", "batch_no", "_seq", extract.evaluation_bid_id().alias("tender"))
-    completed = read_target(spark, paths["completed"], "bid_id string")
     known = tender.where(F.col("tender") != NA)
-    fresh = known.join(completed.withColumnRenamed("bid_id", "tender"), "tender", "left_anti")
-    fresh_parsed = parsed.join(fresh.select("page_id"), "page_id", "left_semi")
+    readable = parsed.where(extract.evaluation_bid_id() != NA)
 
-    order_cols = fresh.select("page_id", "batch_no", "_seq")
+    order_cols = known.select("page_id", "batch_no", "_seq")
     evaluated = stage(
-        extract.evaluate_bids(fresh_parsed).join(order_cols, "page_id"), os.path.join(staging, "evaluated")
+        extract.evaluate_bids(readable).join(order_cols, "page_id"), os.path.join(staging, "evaluated")
     )
     merge_order = F.struct(
         "batch_no", "_seq", (F.col("evaluation_round") == "Technical").alias("_tech"), "row_no"
@@ -62,7 +72,7 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     )
     append_new_keys(spark, first_rows, paths["vendor_evaluations"], ["bid_id", "vendor_name"])
 
-    results = result_rows(fresh_parsed).join(order_cols, "page_id")
+    results = result_rows(readable).join(order_cols, "page_id")
     first_results = _first_per_key(results, ["bid_id"], F.struct("batch_no", "_seq")).drop("batch_no", "_seq")
     append_new_keys(spark, first_results, paths["bid_results"], ["bid_id"])
 
@@ -74,23 +84,21 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
         "page_id", F.lit("unknown_bid_id").alias("reason")
     )
     append_new_keys(spark, rejected, paths["rejects"], ["page_id"])
-    append_new_keys(spark, fresh.select(F.col("tender").alias("bid_id")).distinct(), paths["completed"], ["bid_id"])
 
+    tenders = known.select(F.col("tender").alias("bid_id")).distinct()
+    new_tenders = tenders.join(read_target(spark, paths["completed"], BID_ID), "bid_id", "left_anti")
+    accepted, malformed = accepted_evaluations(evaluated)
     per_bid_flags = evaluated.groupBy("bid_id").agg(F.max(flag_count()).alias("_flags"))
     counters = (
         pages.agg(
             F.count(F.lit(1)).alias("pages_processed"),
             F.count_if(F.col("url").contains(extract.LISTING_URL_FRAGMENT)).alias("listing_pages"),
         )
-        .unionByName(
-            parsed.agg(F.count(F.lit(1)).alias("result_pages")), allowMissingColumns=True
-        )
-        .unionByName(fresh.agg(F.count_distinct("tender").alias("bids_processed")), allowMissingColumns=True)
-        .unionByName(
-            known.agg(F.count(F.lit(1)).alias("_known")), allowMissingColumns=True
-        )
+        .unionByName(result_pages.agg(F.count(F.lit(1)).alias("result_pages")), allowMissingColumns=True)
+        .unionByName(new_tenders.agg(F.count(F.lit(1)).alias("bids_processed")), allowMissingColumns=True)
         .unionByName(rejected.agg(F.count(F.lit(1)).alias("failures")), allowMissingColumns=True)
-        .unionByName(evaluated.agg(F.count(F.lit(1)).alias("vendor_rows")), allowMissingColumns=True)
+        .unionByName(accepted.agg(F.count(F.lit(1)).alias("vendor_rows")), allowMissingColumns=True)
+        .unionByName(malformed.agg(F.count(F.lit(1)).alias("malformed_rows")), allowMissingColumns=True)
         .unionByName(
             per_bid_flags.agg(F.coalesce(F.sum("_flags"), F.lit(0)).alias("anomaly_flags")),
             allowMissingColumns=True,
@@ -104,13 +112,15 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
         "listing_pages",
         "result_pages",
         "bids_processed",
-        (F.col("_known") - F.col("bids_processed")).alias("duplicates_skipped"),
+        (F.col("result_pages") - F.col("failures") - F.col("bids_processed")).alias("duplicates_skipped"),
         "failures",
         "vendor_rows",
-        F.lit(0).cast("long").alias("malformed_rows"),
+        "malformed_rows",
         "anomaly_flags",
     )
     append_new_keys(spark, metrics, paths["metrics"], ["batch_id"])
+    append_new_keys(spark, tenders, paths["completed"], ["bid_id"])
+    append_new_keys(spark, changed.select("text_hash").distinct(), paths["page_texts"], ["text_hash"])
 
 
 def ingest_page_stream(
