@@ -31,6 +31,14 @@ TENDER_PAGES = _schema(
     ("_seq", L),
 )
 
+RESULT_FETCHES = _schema(
+    ("page_id", L),
+    ("url", S),
+    ("html", S),
+    ("fetched_at", TS),
+    ("_seq", L),
+)
+
 TECHNICAL_SELLER = _schema(
     ("s_no", I),
     ("seller_name", S),
@@ -185,6 +193,7 @@ DATASET_EVALUATIONS = "vendor_evaluations"
 
 RAW_SCHEMAS = {
     "tender_pages": TENDER_PAGES,
+    "result_fetches": RESULT_FETCHES,
     "listing_records": LISTING_RECORDS,
     "result_records": RESULT_RECORDS,
     "evaluation_records": EVALUATION_RECORDS,
