@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,10 @@ from bidsight.llm.tables import prepare_workers, staged
 LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR
+#: Bytes of text whose anchors are compared together.
+PART_BYTES = 32 << 20
+#: The bits of an anchor by which it is compared; the others choose its part.
+LOW_BITS = np.uint64((1 << 40) - 1)
 #: Distinct texts sorted together; an anchor with more is compared string by string in Spark.
 SORTED_TEXTS = 20_000
 
@@ -52,16 +57,57 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     mixed = words[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:] ^ words[8:] >> np.uint64(31)) * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
     mixed ^= mixed >> np.uint64(32)
-    least = np.pad(_sliding(mixed, REACH + 1, np.minimum), REACH)
-    at = np.flatnonzero(_sliding(least, REACH + 1, np.maximum) == mixed)
+    rank = (mixed >> np.uint64(32)).astype(np.uint32)
+    least = np.zeros(len(rank) + REACH, np.uint32)
+    least[REACH : len(rank)] = _sliding(rank, REACH + 1, np.minimum)
+    at = np.flatnonzero(_sliding(least, REACH + 1, np.maximum) == rank)
     return at, mixed[at].view(np.int64)
 
 
-def _all_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [np.unique(anchors((t or "").encode("utf-8", "replace"))[1]) for t in batch["text"]]
-        ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f) for f in found])
-        yield pd.DataFrame({"anchor": np.concatenate([np.empty(0, np.int64), *found]), "doc_id": ids})
+def _dealt_anchors(parts: int) -> Callable:
+    """The anchors of each batch of documents, one row for each part, packed to five bytes an anchor."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(anchors(t.encode("utf-8", "replace"))[1]) for t in batch["text"]]
+            marks = np.concatenate([np.empty(0, np.int64), *found]).view(np.uint64)
+            ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f) for f in found])
+            part = ((marks >> np.uint64(40)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+            order = np.argsort(part, kind="stable")
+            own, begin = np.unique(part[order], return_index=True)
+            packed = marks[order].view(np.uint8).reshape(-1, 8)[:, :5]
+            yield pd.DataFrame({
+                "part": own.astype(np.int64),
+                "marks": [m.tobytes() for m in np.split(packed, begin[1:])][: len(own)],
+                "ids": [i.tobytes() for i in np.split(ids[order], begin[1:])][: len(own)],
+            })
+
+    return deal
+
+
+def _unpacked(marks: bytes) -> np.ndarray:
+    wide = np.zeros((len(marks) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(marks, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
+
+
+def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents and those of their anchors that another document has too.
+
+    Rows come sorted by part. Only the distinct anchors of one part are held, each with its
+    first document until a second one turns up, however many documents share it.
+    """
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    for _, part in groupby(rows, key=lambda row: row.part):
+        known, first, told = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
+        for some in batched(part, 32):
+            marks = np.concatenate([known, *(_unpacked(row.marks) for row in some)])
+            ids = np.concatenate([first, *(np.frombuffer(row.ids, np.int64) for row in some)])
+            told = np.append(told, np.zeros(len(marks) - len(told), bool))
+            known, at, which, count = np.unique(marks, return_index=True, return_inverse=True, return_counts=True)
+            shared = (count > 1)[which] & ~told
+            yield pd.DataFrame({"anchor": marks[shared].view(np.int64), "doc_id": ids[shared]})
+            first, told = ids[at], told[at] | (count > 1)
 
 
 def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +117,8 @@ def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
             data = text.encode("utf-8", "replace")
             at, own = anchors(data)
-            for p, anchor in zip(at[np.isin(own, shared)].tolist(), own[np.isin(own, shared)].tolist()):
+            wanted = np.isin(own.view(np.uint64) & LOW_BITS, np.asarray(shared, np.int64).view(np.uint64))
+            for p, anchor in zip(at[wanted].tolist(), own[wanted].tolist()):
                 start = max(0, p - REACH)
                 rows.append((anchor, data[start : p + LENGTH], p - start, doc_id, start))
             if len(rows) > 100_000:
@@ -223,12 +270,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    # Dealt out by anchor once, for both the count of its documents and the join back.
-    found = long_enough.mapInPandas(_all_anchors, "anchor long, doc_id long").repartition("anchor")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    wanted = staged(
-        found.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors"
+    size = long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    shared = (
+        long_enough.mapInPandas(_dealt_anchors(parts), "part long, marks binary, ids binary")
+        .repartition("part").sortWithinPartitions("part").mapInPandas(_shared_anchors, "anchor long, doc_id long")
     )
+    wanted = staged(shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors")
     around = staged(
         long_enough.join(wanted, "doc_id").mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long")
         .withColumns({"print": F.xxhash64("around", "lead"), "size": F.length("around").cast("long")}),
@@ -237,18 +285,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = staged(around.groupBy("anchor", "print", "lead", "around").agg(F.min("doc_id").alias("first")), "texts")
     # Stored, so that Spark knows how small it is.
     crowded = staged(texts.groupBy("anchor").count().where(f"count > {SORTED_TEXTS}").select("anchor"), "crowded")
-    overlaps = (
+    overlaps = staged(
         texts.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
         .mapInPandas(_sort_texts, "anchor long, print long, spans array<long>")
         .unionByName(
             _compare_strings(texts.join(crowded, "anchor", "left_semi")).withColumn("spans", F.col("spans").cast("array<long>"))
-        )
+        ),
+        "overlaps",
     )
     judged = texts.select("anchor", "print", "first").join(overlaps, ["anchor", "print"], "left")
-    removed = (
+    removed = staged(
         around.select("anchor", "print", "doc_id", "start", "size").join(judged, ["anchor", "print"])
         .withColumn("spans", F.when(F.col("doc_id") > F.col("first"), F.array(F.lit(0).cast("long"), "size")).otherwise(F.col("spans")))
         .where("spans is not null")
-        .groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("removed"))
+        .groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("removed")),
+        "removed",
     )
     return docs.join(removed, "doc_id", "left").select("doc_id", _remove()("text", "removed").alias("r")).select("doc_id", "r.*")

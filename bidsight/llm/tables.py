@@ -11,6 +11,7 @@ ARROW_BATCH = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
 }
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,10 +33,16 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     The written table survives lost executors, and what follows does not recompute ``df``.
+    The shuffles behind it are of no more use then, so Spark is told to remove their files.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
