@@ -7,10 +7,13 @@ suffixes that can matter are sorted:
 1. In every string of ``LENGTH`` bytes, the 16 bytes with the smallest hash are its
    anchor. Equal strings have equal anchors, so an anchor that only one document has
    rules out all strings around it.
-2. The text around the other anchors, long enough for every string that it anchors, is
-   brought together by anchor, once for each distinct text with the first document
-   that has it. Later documents lose such a text whole.
-3. What is left are texts that differ but overlap. Their suffixes are sorted in two
+2. Texts are cut into blocks at one anchor in ``BLOCK``. A document loses each block that
+   an earlier one has too; the strings inside it are judged, and the earlier document
+   stands for them from here on.
+3. The text around the other shared anchors, long enough for every string that it
+   anchors, is brought together by anchor, once for each distinct text with the first
+   document that has it. Later documents lose such a text whole.
+4. What is left are texts that differ but overlap. Their suffixes are sorted in two
    stages: those smaller than their successor directly, all others by scanning the
    sorted ones bucket by bucket. Neighbours in that order with ``LENGTH`` bytes in
    common are repeats.
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ from bidsight.llm.tables import prepare_workers, staged
 LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR
+#: Anchors in a block, on average.
+BLOCK = 16
 #: Bytes of text whose anchors are compared together.
 PART_BYTES = 32 << 20
 #: The bits of an anchor by which it is compared; the others choose its part.
@@ -110,21 +115,45 @@ def _shared_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             first, told = ids[at], told[at] | (count > 1)
 
 
+def blocks(data: bytes, at: np.ndarray, own: np.ndarray) -> list[tuple[int, int, bytes]]:
+    """Start, end and hash of the blocks of a text with these anchors, without those below ``LENGTH`` bytes."""
+    edges = [0, *at[own % BLOCK == 0].tolist(), len(data)]
+    return [(a, b, hashlib.blake2b(data[a:b], digest_size=16).digest()) for a, b in pairwise(edges) if b - a >= LENGTH]
+
+
+def _all_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            data = text.encode("utf-8", "replace")
+            rows += [(block, doc_id) for block in {block for _, _, block in blocks(data, *anchors(data))}]
+        yield pd.DataFrame(rows, columns=["block", "doc_id"])
+
+
 def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text around each anchor that other documents have too."""
+    """Blocks that an earlier document has, without text, and the text around all other shared anchors."""
+    columns = ["anchor", "around", "lead", "doc_id", "start", "size"]
     for batch in batches:
         rows = []
-        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
+        for doc_id, text, shared, repeated in zip(batch["doc_id"], batch["text"], batch["anchors"], batch["blocks"]):
             data = text.encode("utf-8", "replace")
             at, own = anchors(data)
             wanted = np.isin(own.view(np.uint64) & LOW_BITS, np.asarray(shared, np.int64).view(np.uint64))
+            if repeated is not None:
+                known = set(repeated)
+                # The first entry, before the text, keeps the search below free of special cases.
+                gone = np.array([(-1, -1)] + [(a, b) for a, b, block in blocks(data, at, own) if block in known])
+                rows += [(0, None, 0, doc_id, a, b - a) for a, b in gone[1:].tolist()]
+                block_of = np.searchsorted(gone[:, 0], np.maximum(at - REACH, 0), "right") - 1
+                wanted &= np.minimum(at + LENGTH, len(data)) > gone[block_of, 1]
             for p, anchor in zip(at[wanted].tolist(), own[wanted].tolist()):
                 start = max(0, p - REACH)
-                rows.append((anchor, data[start : p + LENGTH], p - start, doc_id, start))
+                around = data[start : p + LENGTH]
+                rows.append((anchor, around, p - start, doc_id, start, len(around)))
             if len(rows) > 100_000:
-                yield pd.DataFrame(rows, columns=["anchor", "around", "lead", "doc_id", "start"])
+                yield pd.DataFrame(rows, columns=columns)
                 rows = []
-        yield pd.DataFrame(rows, columns=["anchor", "around", "lead", "doc_id", "start"])
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -277,11 +306,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .repartition("part").sortWithinPartitions("part").mapInPandas(_shared_anchors, "anchor long, doc_id long")
     )
     wanted = staged(shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors")
-    around = staged(
-        long_enough.join(wanted, "doc_id").mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long")
-        .withColumns({"print": F.xxhash64("around", "lead"), "size": F.length("around").cast("long")}),
+    every_block = staged(long_enough.mapInPandas(_all_blocks, "block binary, doc_id long"), "blocks")
+    earliest = every_block.groupBy("block").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    repeated = every_block.join(earliest, "block").where("doc_id > a").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
+    found = staged(
+        long_enough.join(wanted.join(repeated, "doc_id", "left"), "doc_id")
+        .mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long, size long")
+        .withColumn("print", F.xxhash64("around", "lead")),
         "around",
     )
+    around = found.where("around is not null")
     texts = staged(around.groupBy("anchor", "print", "lead", "around").agg(F.min("doc_id").alias("first")), "texts")
     # Stored, so that Spark knows how small it is.
     crowded = staged(texts.groupBy("anchor").count().where(f"count > {SORTED_TEXTS}").select("anchor"), "crowded")
@@ -297,7 +331,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed = staged(
         around.select("anchor", "print", "doc_id", "start", "size").join(judged, ["anchor", "print"])
         .withColumn("spans", F.when(F.col("doc_id") > F.col("first"), F.array(F.lit(0).cast("long"), "size")).otherwise(F.col("spans")))
-        .where("spans is not null")
+        .where("spans is not null").select("doc_id", "start", "spans")
+        .unionByName(found.where("around is null").select("doc_id", "start", F.array(F.lit(0).cast("long"), "size").alias("spans")))
         .groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("removed")),
         "removed",
     )

@@ -33,10 +33,13 @@ def plain(rows: list[tuple]) -> dict:
     return left
 
 
-@pytest.mark.parametrize("sorted_texts", [20_000, 2])
-def test_removed_bytes_equal_plain_search(spark, monkeypatch, sorted_texts):
+@pytest.mark.parametrize("seed, sorted_texts", [(0, 20_000), (1, 2)])
+def test_removed_bytes_equal_plain_search(spark, monkeypatch, seed, sorted_texts):
     monkeypatch.setattr(repeats, "SORTED_TEXTS", sorted_texts)
-    rows = corpus()
+    rows = corpus(seed)
+    # Long copies that differ in one place, so that whole blocks repeat.
+    long = "".join(t for _, t in rows[:12] if t)
+    rows += [(len(rows) + i, long[: 300 * i] + "#" + long[300 * i :]) for i in range(5)]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, around string, start int")
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
     whole = got.pop(None)
