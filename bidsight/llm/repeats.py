@@ -150,7 +150,7 @@ def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 start = max(0, p - REACH)
                 around = data[start : p + LENGTH]
                 rows.append((anchor, around, p - start, doc_id, start, len(around)))
-            if len(rows) > 100_000:
+            if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
         yield pd.DataFrame(rows, columns=columns)
@@ -309,8 +309,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     every_block = staged(long_enough.mapInPandas(_all_blocks, "block binary, doc_id long"), "blocks")
     earliest = every_block.groupBy("block").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     repeated = every_block.join(earliest, "block").where("doc_id > a").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
+    # Joined on its own, so that the sorts behind it do not share memory with the texts below.
+    wanted = staged(wanted.join(repeated, "doc_id", "left"), "wanted")
     found = staged(
-        long_enough.join(wanted.join(repeated, "doc_id", "left"), "doc_id")
+        long_enough.join(wanted, "doc_id")
         .mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long, size long")
         .withColumn("print", F.xxhash64("around", "lead")),
         "around",
