@@ -91,7 +91,7 @@ BASE_KINDS = [
     ),
     Kind(
         "card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
-        "[0-9][0-9 -]{14}[0-9]", _luhn, 0.7, "card|credit|debit|visa|master",
+        "[0-9](?:[ -]?[0-9]){15}", _luhn, 0.7, "card|credit|debit|visa|master",
     ),
     Kind(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]",

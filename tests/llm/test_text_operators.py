@@ -34,6 +34,7 @@ PERSONAL = [
     None, "", "none here", "a@b.com..x@y.zz", "x.a@b.co@d.com", "999.1.2.3.4 1.2.3.4.5.6.7.8 300.1.1.1",
     "4111 1111 1111 1111", "1 4111-1111-1111-1111 2", "é😀 a_b@c.d é +1 (650) 555-1234 -", "+1 ++12345678 +123.",
     "1" * 20000, "a" * 20000, "a@b" + ".c" * 5000, "1 " * 2000, " ".join(["4111111111111111"] * 50),
+    " ".join("4111111111111111"), "-".join("4111111111111111"),
 ]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
