@@ -22,10 +22,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every near-duplicate group, that with the smallest id.
+
+    Rows are told apart by a key of their own, written with them, so null and repeated ids
+    neither lose a document nor keep a copy. Rows without an id come last in their group.
+    """
+    keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle_words=3, max_bits=2)
+    first = (
+        keyed.select("key", "row.doc_id")
+        .join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
+    )
+    return keyed.join(first, "key", "left_semi").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
