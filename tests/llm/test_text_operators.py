@@ -166,6 +166,28 @@ def test_page_text_is_the_article_alone():
     assert html.main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
 
 
+DENSE = "Rain fell on the harbour all night, and by morning the boats lay low in the water, waiting."
+LINKS = "<ul>" + "<li><a href='/x'>A rather long headline of some other story</a>" * 4 + "</ul>"
+
+
+@pytest.mark.parametrize(
+    "page, article",
+    [
+        (f"<p>{DENSE}<script>for(i=0;i<n;i++){{x()}}</script><p>End.", f"{DENSE} End."),
+        (f'<div><p class="ad">Buy now<p>{DENSE}<p>End.</div>', f"{DENSE} End."),
+        (f'<ul><li class="menu">Home<li class="menu">News<li>{DENSE}</ul>', DENSE),
+        (f'<div class="page has-sidebar"><div class="sidebar">Tags</div><h1>Title</h1><p>{DENSE}</div>', f"Title {DENSE}"),
+        (f"{LINKS}<div><h1>Title</h1><p>{DENSE}<p>End.</div><div>All rights reserved.</div>{LINKS}", f"Title {DENSE} End."),
+        (f'<div><p>{DENSE * 9}</p><div class="ad">Buy now</div><p>End.</p></div>', f"{DENSE * 9} End."),
+        (f'<div><div><p>{DENSE * 9}</div><div class="ad">Buy now</div><div><p>{DENSE}</div></div>', f"{DENSE * 9} {DENSE}"),
+        (f"<div><div><p>{DENSE * 2}</div><div><h2>Last</h2><p>End.</div></div>", f"{DENSE * 2} Last End."),
+    ],
+    ids=["script", "open paragraph", "open item", "wrapper", "plain menus", "short part", "split article", "short section"],
+)
+def test_page_text_is_whole_without_what_lies_beside(page, article):
+    assert html.main_text(page) == article
+
+
 def test_mix_reaches_targets_and_loses_nobody(spark):
     rows = [(i, sentence("aa" if i % 4 else "bb", i)) for i in range(200)]
     docs = documents(spark, rows + [(900, None), (901, ""), (None, sentence("bb", 3))])
