@@ -113,7 +113,8 @@ def mix(
 
     Returns for every row of ``docs`` a struct ``row`` of its ``keep`` columns, ``tokens``,
     ``memberships``, ``rate`` and ``copies``, the whole number of times to see it (rates
-    are rounded up or down by a fixed hash of the text, so that they hold on average).
+    are rounded up or down by a hash of the id and the row's place in ``docs``, so that they
+    hold on average, also over exact copies and repeated ids).
     Null and empty texts have no tokens and the rate 1. Rows are treated one by one,
     repeated rows and null ids alike. Without a known domain every rate is 1.
     """
@@ -122,7 +123,7 @@ def mix(
         docs.select(
             F.struct(*keep).alias("row"),
             F.size(_words(text)).alias("tokens"),
-            (F.xxhash64("text").bitwiseAND(F.lit((1 << 32) - 1)) / float(1 << 32)).alias("chance"),
+            (F.xxhash64("doc_id", F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 32) - 1)) / float(1 << 32)).alias("chance"),
             (model.memberships(_words(text)) if model.domains else F.array().cast("array<double>")).alias("memberships"),
         ),
         "memberships",

@@ -199,6 +199,17 @@ def test_mix_reaches_targets_and_loses_nobody(spark):
     assert tokens / tokens.sum() == pytest.approx([0.5, 0.5], abs=0.01)
 
 
+def test_mix_rounds_exact_copies_one_by_one(spark):
+    rare, common = sentence("bb", 1), [(i, sentence("aa", i)) for i in range(300)]
+    docs = documents(spark, common + [(1000 + i, rare) for i in range(100)] + [(None, rare)] * 50 + [(7, rare)] * 50)
+    labelled = spark.createDataFrame([(i, "aa") for i in range(100, 200)] + [(1000 + i, "bb") for i in range(50)], "doc_id long, domain string")
+    mixed = mixing.mix(docs, mixing.learn_domains(docs, labelled), {"aa": 0.5, "bb": 0.5}, ["doc_id", "text"]).collect()
+    for ids in ([None], [7], range(1000, 1100)):
+        group = [r for r in mixed if r.row.text == rare and r.row.doc_id in ids]
+        assert 1.3 < group[0].rate < 1.7
+        assert np.mean([r["copies"] for r in group]) == pytest.approx(group[0].rate, abs=0.25)
+
+
 def test_mix_without_domains_changes_nothing(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     model = mixing.learn_domains(docs, spark.createDataFrame([], "doc_id long, domain string"))
