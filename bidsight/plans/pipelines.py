@@ -70,11 +70,16 @@ DEDUP_KEYS = {
 
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """A raw dataset with its declared schema; missing or unreadable means empty."""
+    """A raw dataset with its declared schema; missing or unreadable as a whole means empty.
+
+    If only some of its files are damaged, reading it fails, so that no rows vanish unseen.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     try:
-        df = spark.read.schema(schema).option("ignoreCorruptFiles", True).format(fmt).load(path)
+        df = spark.read.schema(schema).format(fmt).load(path)
+        if _is_empty(spark.read.schema(schema).option("ignoreCorruptFiles", True).format(fmt).load(path)):
+            return spark.createDataFrame([], schema)
         return normalize.conform_schema(df, schema)
     except AnalysisException:
         return spark.createDataFrame([], schema)
