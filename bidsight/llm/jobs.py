@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsight.llm import html, language, mixing, packing, pii, quality, repeats, simhash, top_products, vectors
+from bidsight.llm import (
+    bpe, html, language, lexical, mixing, packing, pii, quality, repeats, resampling, simhash, top_products, vectors,
+)
 from bidsight.llm.tables import id_bucket, read, prepare_workers
 
 KEEP_QUALITY = 0.7
@@ -78,3 +82,27 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones have."""
     left = repeats.remove_repeats(read(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents drawn to resemble the benchmark texts."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.withColumn("rank", F.col("rank").cast("long"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    prepare_workers(spark)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = read(spark, folder, "documents").select("doc_id", bpe.encode_column(F.col("text"), vocabulary).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_column(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark text, by weighted words."""
+    return lexical.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
