@@ -1,9 +1,10 @@
 """Byte-pair encoding of texts to token ids, and back.
 
-A text is split into short words. A word starts as single bytes, with the rank of every
-two neighbours side by side in one array. The smallest rank names the next merge: the
-boundary between the two parts goes, and the ranks on both sides are looked up anew. Words
-repeat a lot, so their ids are remembered.
+A text is split into short words. A word starts with a boundary around every byte; the
+parts between boundaries are held as token ids, and the rank of every two neighbours beside
+them in one array. The smallest rank names the next merge: the boundary between the two
+parts goes, and the ranks on both sides are looked up anew. Words repeat a lot, so their
+ids are remembered.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ from bidsight.llm.words import Remembered
 
 #: How byte-level vocabularies split a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Room for a token id in a pair of them.
+ID_BITS = 24
 NEVER = 1 << 60
-#: Letters from which on scanning for the smallest rank costs more than a heap.
+GONE = -1
+#: Bytes from which on scanning for the smallest rank costs more than a heap.
 LONG_WORD = 300
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 
 def byte_letters() -> list[str]:
@@ -43,58 +47,59 @@ class BytePairs:
     def __init__(self, tokenizer_file: str) -> None:
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
-        pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"])
-        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
-        self.ids = spec["model"]["vocab"]
+        ids = spec["model"]["vocab"]
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]]
+        self.ranks = {ids[left] << ID_BITS | ids[right]: rank for rank, (left, right) in enumerate(pairs)}
+        self.merged = [ids[left + right] for left, right in pairs]
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.added_split = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         letters = byte_letters()
-        self.letters = dict(enumerate(letters))
+        self.byte_ids = [ids[letter] for letter in letters]
         byte_of = {letter: bytes([b]) for b, letter in enumerate(letters)}
-        self.bytes_of = {i: b"".join(byte_of[c] for c in token) for token, i in self.ids.items()}
+        self.bytes_of = {i: b"".join(byte_of[c] for c in token) for token, i in ids.items()}
         self.bytes_of |= {i: token.encode() for token, i in self.added.items()}
         self.words = Remembered(self._encode_word, REMEMBERED_WORDS)
         self.after_space = Remembered(self._encode_after_space, REMEMBERED_WORDS)
 
-    def _boundaries(self, word: str) -> list[int]:
-        """Where the tokens of a short word start and end."""
-        at, rank = list(range(len(word) + 1)), self.ranks.get
-        ranks = [rank(pair, NEVER) for pair in pairwise(word)]
+    def _merge(self, parts: list[int]) -> list[int]:
+        """Merge the parts of a short word until no two neighbours can be."""
+        rank = self.ranks.get
+        ranks = [rank(left << ID_BITS | right, NEVER) for left, right in pairwise(parts)]
         while ranks and (least := min(ranks)) < NEVER:
             i = ranks.index(least)
-            del at[i + 1], ranks[i]
-            part = word[at[i] : at[i + 1]]
+            parts[i] = part = self.merged[least]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank((word[at[i - 1] : at[i]], part), NEVER)
+                ranks[i - 1] = rank(parts[i - 1] << ID_BITS | part, NEVER)
             if i < len(ranks):
-                ranks[i] = rank((part, word[at[i + 1] : at[i + 2]]), NEVER)
-        return at
+                ranks[i] = rank(part << ID_BITS | parts[i + 1], NEVER)
+        return parts
 
-    def _long_boundaries(self, word: str) -> list[int]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         """The same merges in the same order for a long word, with the ranks in a heap."""
-        n = len(word)
-        end, before = list(range(1, n + 1)), list(range(-1, n))
+        n = len(parts)
+        after, before = list(range(1, n + 1)), list(range(-1, n))
 
-        def pair(a: int, b: int, c: int) -> tuple[int, int, int, int]:
-            return self.ranks.get((word[a:b], word[b:c]), NEVER), a, b, c
+        def pair(a: int, b: int) -> tuple[int, int, int, int, int]:
+            return self.ranks.get(parts[a] << ID_BITS | parts[b], NEVER), a, b, parts[a], parts[b]
 
-        heap = [pair(i, i + 1, i + 2) for i in range(n - 1)]
+        heap = [pair(i, i + 1) for i in range(n - 1)]
         heapify(heap)
         while heap and heap[0][0] < NEVER:
-            _, a, b, c = heappop(heap)
-            if end[a] != b or end[b] != c:
+            rank, a, b, left, right = heappop(heap)
+            if after[a] != b or parts[a] != left or parts[b] != right:
                 continue  # one of the two parts has been merged since
-            end[a], end[b], before[c] = c, -1, a
+            c = after[b]
+            parts[a], parts[b], after[a], before[c] = self.merged[rank], GONE, c, a
             if a:
-                heappush(heap, pair(before[a], a, c))
+                heappush(heap, pair(before[a], a))
             if c < n:
-                heappush(heap, pair(a, c, end[c]))
-        return [i for i in range(n) if end[i] > 0] + [n]
+                heappush(heap, pair(a, c))
+        return [part for part in parts if part != GONE]
 
     def _encode_word(self, word: str) -> bytes:
-        word = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        at = self._boundaries(word) if len(word) < LONG_WORD else self._long_boundaries(word)
-        return array("i", [self.ids[word[a:b]] for a, b in pairwise(at)]).tobytes()
+        parts = [self.byte_ids[b] for b in word.encode("utf-8", "replace")]
+        return array("i", self._merge(parts) if len(parts) < LONG_WORD else self._merge_long(parts)).tobytes()
 
     def _encode_after_space(self, rest: str) -> bytes:
         if rest.isalpha():
@@ -146,6 +151,8 @@ def decode_column(ids: Column, tokenizer_file: str) -> Column:
 
     def decode(arrays: pa.Array) -> pa.Array:
         decoder = byte_pairs(tokenizer_file)
-        return pa.array([decoder.decode(x) if x else "" for x in arrays.to_pylist()], pa.string())
+        ids, ends = arrays.values.to_numpy(), arrays.offsets.to_pylist()
+        spans = zip(pairwise(ends), arrays.is_valid().to_pylist())
+        return pa.array([decoder.decode(ids[a:b].tolist()) if valid else "" for (a, b), valid in spans], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
