@@ -22,6 +22,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,31 +31,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsight.llm.tables import prepare_workers, staged
+from bidsight.llm.words import Remembered
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 400_000
-
-
-class WordTokens(dict):
-    """Token ids (as bytes) of words after a given character, tokenized when first seen."""
-
-    def __init__(self, encode: Callable[[str], bytes], before: str) -> None:
-        self.encode, self.before = encode, before
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(self.before + word)
-        return ids
+REMEMBERED_WORDS = 500_000
 
 
+@cache
 def token_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     """Text to its token ids as little-endian unsigned 32-bit integers.
 
     Tokens of a byte-level vocabulary never reach over a single space or line feed between
     words, other than as their first character, so words are tokenized one by one and
-    remembered. Texts with longer runs of white space go through whole.
+    remembered, also from one task of a worker to the next. Texts with longer runs of white
+    space go through whole.
     """
     from tokenizers import Tokenizer
 
@@ -63,7 +54,8 @@ def token_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    after_space, after_line = WordTokens(encode, " "), WordTokens(encode, "\n")
+    after_space = Remembered(lambda word: encode(" " + word), REMEMBERED_WORDS)
+    after_line = Remembered(lambda word: encode("\n" + word), REMEMBERED_WORDS)
 
     def encode_by_word(text: str) -> bytes:
         ids = []
