@@ -1,9 +1,11 @@
 """Insert-if-absent appends: stored rows win and are never updated.
 
-A batch is first reduced to one row per key (the first by ``_seq``), then
-anti-joined, null-safely, against the keys already in the target, and only
-the remainder is appended. Replaying a batch therefore adds nothing. Only
-the key columns of the target are read, so the scan is pruned to them.
+A batch, one row per key, is anti-joined null-safely against the keys already in the
+target, and only the remainder is appended. Replaying a batch therefore adds nothing.
+
+Targets are stored in ``KEY_PARTS`` folders by a hash of the key. Tender and page numbers
+count up, so numbers that differ only in their last four digits share a folder: a batch of
+new tenders touches a few folders, and only the keys in those are read.
 """
 
 from __future__ import annotations
@@ -11,12 +13,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidsight.session import checkpoint_root
-from bidsight.sources.paths import table_exists
+from bidsight.session import work_dir
+from bidsight.sources.paths import entry_names, table_exists
+
+KEY_PART = "key_part"
+KEY_PARTS = 64
+
+
+def key_part(key: Column) -> Column:
+    """The folder number of a key."""
+    block = F.regexp_replace(F.coalesce(key.cast("string"), F.lit("")), "[0-9]{1,4}$", "")
+    return F.pmod(F.xxhash64(block), F.lit(KEY_PARTS)).cast("int")
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
@@ -28,48 +39,62 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     """
     path = os.path.join(folder, uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _in_key_parts(spark: SparkSession, path: str) -> bool:
+    return any(name.startswith(f"{KEY_PART}=") for name in entry_names(spark, path))
 
 
-def new_rows(batch: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key (nulls equal) is not among ``target_keys``."""
-    stored = target_keys.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
-    condition = [batch[k].eqNullSafe(stored[f"_stored_{k}"]) for k in keys]
-    return batch.join(stored, condition, "left_anti")
+def read_target(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table with the columns of ``schema``; empty if it is not there yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
-def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def new_rows(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key (nulls equal) the table at ``path`` does not hold.
+
+    Only the key columns are read, and only in the folders that the batch touches. Tables
+    that are not stored by key are read whole.
+    """
+    spark = batch.sparkSession
+    if not table_exists(spark, path):
+        return batch
+    stored = spark.read.schema(batch.schema).parquet(path)
+    if _in_key_parts(spark, path):
+        batch = stage(batch, work_dir(spark, "append"))
+        touched = [r[0] for r in batch.select(key_part(F.col(keys[0]))).distinct().collect()]
+        stored = stored.where(F.col(KEY_PART).isin(touched))
+    stored = stored.select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    return batch.join(stored, [batch[k].eqNullSafe(stored[f"_stored_{k}"]) for k in keys], "left_anti")
+
+
+def append_rows(df: DataFrame, path: str, key: str) -> int:
+    """Append ``df`` to the table at ``path``, by folders of ``key`` unless it is stored otherwise.
+
+    Returns the number of rows, observed while they are written.
+    """
+    spark, written = df.sparkSession, Observation()
+    by_key = not table_exists(spark, path) or _in_key_parts(spark, path)
+    if by_key:
+        df = df.withColumn(KEY_PART, key_part(F.col(key))).hint("rebalance", KEY_PART)
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    (writer.partitionBy(KEY_PART) if by_key else writer).parquet(path)
+    return written.get.get("rows", 0)
 
 
 def append_new_keys(
-    spark: SparkSession,
-    batch: DataFrame,
-    target_path: str,
-    keys: list[str],
-    schema: T.StructType | None = None,
-    count: bool = False,
-) -> int | None:
-    """Append the batch rows whose key the target does not hold.
+    spark: SparkSession, batch: DataFrame, target_path: str, keys: list[str], schema: T.StructType | None = None
+) -> int:
+    """Append the batch rows whose key the target does not hold; returns how many there were.
 
     ``batch`` must already be one row per key. The target's file list is
     fixed when the write is planned and new files are committed only at the
     end, so reading and appending the same table in one job is safe, and a
-    repeated batch finds its keys stored. With ``count=True`` the new rows
-    are first materialized with a reliable checkpoint, so the returned count
-    is exactly what was written.
+    repeated batch finds its keys stored.
     """
-    schema = schema or batch.schema
-    target = read_target(spark, target_path, schema)
-    fresh = new_rows(batch.select(*[f.name for f in schema.fields]), target.select(*keys), keys)
-    if not count:
-        fresh.write.mode("append").parquet(target_path)
-        return None
-    checkpoint_root(spark)
-    fresh = fresh.checkpoint(eager=True)
-    added = fresh.count()
-    if added:
-        fresh.write.mode("append").parquet(target_path)
-    return added
+    rows = batch.select(*(schema or batch.schema).names)
+    return append_rows(new_rows(rows, target_path, keys), target_path, keys[0])

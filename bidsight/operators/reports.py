@@ -187,7 +187,14 @@ def anomaly_report(
         .groupBy("bid_id")
         .agg(*[F.bool_or(F.col(flag)).alias(flag) for _, flag in ANOMALY_COUNTS])
     )
-    counts = per_bid.agg(*[F.count_if(F.col(flag)).alias(name) for name, flag in ANOMALY_COUNTS])
+    return anomaly_totals(per_bid.agg(*[F.count_if(F.col(flag)).alias(flag) for _, flag in ANOMALY_COUNTS]), high_above, medium_above)
+
+
+def anomaly_totals(
+    tenders: DataFrame, high_above: int = RISK_HIGH_ABOVE, medium_above: int = RISK_MEDIUM_ABOVE
+) -> DataFrame:
+    """The anomaly report, given the number of tenders that raise each flag."""
+    counts = tenders.select(*[F.coalesce(F.col(flag), F.lit(0)).cast("long").alias(name) for name, flag in ANOMALY_COUNTS])
     total = reduce(lambda a, b: a + b, [F.col(name) for name, _ in ANOMALY_COUNTS])
     return counts.select(
         *[F.col(name) for name, _ in ANOMALY_COUNTS],

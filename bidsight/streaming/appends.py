@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidsight.operators import reports
-from bidsight.operators.incremental import append_new_keys, new_rows, read_target, stage
+from bidsight.operators.incremental import append_new_keys, append_rows, new_rows, read_target, stage
 from bidsight.plans.incremental_jobs import (
     EVALUATION_KEY,
     EVALUATION_TARGET,
@@ -28,7 +28,6 @@ from bidsight.plans.incremental_jobs import (
 )
 from bidsight.schemas import ANOMALY_FLAGS, CLEAN_LISTINGS, EVALUATION_RECORDS, LISTING_RECORDS
 from bidsight.session import checkpoint_root
-from bidsight.sources.paths import path_exists
 from bidsight.sources.tables import spread
 
 
@@ -86,8 +85,45 @@ def stream_append_listings(
 
 
 FLAG_LOG = T.StructType(
-    [T.StructField("bid_id", T.StringType())] + [T.StructField(f, T.BooleanType()) for f in ANOMALY_FLAGS]
+    [T.StructField("log_batch", T.LongType()), T.StructField("bid_id", T.StringType())]
+    + [T.StructField(f, T.BooleanType()) for f in ANOMALY_FLAGS]
 )
+FLAG_TOTALS = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ["report_batch", "log_batch", *ANOMALY_FLAGS]]
+)
+
+
+def count_tender_flags(spark: SparkSession, flag_log: str, totals_path: str, checkpoint_dir: str) -> DataFrame:
+    """Keep the number of tenders that raise each flag, one row of totals for each batch of the log.
+
+    Spark's state store holds, for every tender and flag, the first log batch that raised
+    it. A tender that a batch touches adds to a total if that is later than all batches
+    counted before, so a batch costs its own tenders and a repeated log entry changes nothing.
+    """
+
+    def handle(tenders: DataFrame, epoch_id: int) -> None:
+        session = tenders.sparkSession
+        totals = read_target(session, totals_path, FLAG_TOTALS).where(F.col("report_batch") < epoch_id)
+        before = totals.orderBy(F.desc("report_batch")).limit(1).collect()
+        last = before[0].asDict() if before else dict.fromkeys(FLAG_TOTALS.names, 0) | {"log_batch": -1}
+        current = tenders.agg(
+            F.lit(epoch_id).cast("long").alias("report_batch"),
+            F.greatest(F.max("log_batch"), F.lit(last["log_batch"])).alias("log_batch"),
+            *[(F.count_if(F.col(f) > last["log_batch"]) + last[f]).alias(f) for f in ANOMALY_FLAGS],
+        )
+        current.write.mode("append").parquet(totals_path)
+
+    log = spark.readStream.schema(FLAG_LOG).parquet(flag_log)
+    first_raised = [F.min(F.when(F.col(f), F.col("log_batch"))).alias(f) for f in ANOMALY_FLAGS]
+    query = (
+        log.groupBy("bid_id").agg(F.max("log_batch").alias("log_batch"), *first_raised)
+        .writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_target(spark, totals_path, FLAG_TOTALS)
 
 
 def stream_anomaly_counts(
@@ -95,37 +131,29 @@ def stream_anomaly_counts(
 ) -> DataFrame:
     """Keep the anomaly report current while raw evaluation files stream in.
 
-    Each batch appends its new evaluation keys to the target table and the
-    per-tender flags of those rows to a flag log; the report is then
-    recomputed from the log (one small row per tender and batch) and
-    appended with the batch id, so the current report is the latest row. The log is written before the target, so a replay that
-    finds its rows already stored cannot lose their flags, and OR-ing flags
-    per tender makes a repeated log entry harmless.
+    Each batch appends its new evaluations, after logging the flags of their tenders, so
+    that a replay that finds the rows already stored cannot lose the flags. A second stream
+    then adds the logged flags to the totals. Both restart where they stopped.
     """
-    target = os.path.join(out_dir, "vendor_evaluations")
-    flag_log = os.path.join(out_dir, "tender_flags")
-    report_path = os.path.join(out_dir, "anomaly_report")
+    target, flag_log = os.path.join(out_dir, "vendor_evaluations"), os.path.join(out_dir, "tender_flags")
+    totals = os.path.join(out_dir, "flag_totals")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        cleaned = evaluation_batch(batch)
-        stored = read_target(session, target, EVALUATION_TARGET).select(*EVALUATION_KEY)
-        fresh = stage(new_rows(cleaned, stored, EVALUATION_KEY), os.path.join(out_dir, "_staging", f"batch_{epoch_id}"))
+        fresh = stage(
+            new_rows(evaluation_batch(batch), target, EVALUATION_KEY), os.path.join(out_dir, "_staging", f"batch_{epoch_id}")
+        )
         flags = (
             reports.report_input(fresh)
             .where(F.col("bid_id").isNotNull())
-            .groupBy("bid_id")
+            .groupBy(F.lit(epoch_id).cast("long").alias("log_batch"), "bid_id")
             .agg(*[F.bool_or(F.col(f)).alias(f) for f in ANOMALY_FLAGS])
         )
         flags.write.mode("append").parquet(flag_log)
-        fresh.write.mode("append").parquet(target)
-        current = reports.anomaly_report(read_target(session, flag_log, FLAG_LOG))
-        current.withColumn("batch_id", F.lit(epoch_id).cast("long")).write.mode("append").parquet(report_path)
+        count_tender_flags(batch.sparkSession, flag_log, totals, os.path.join(checkpoint_dir, "flags"))
+        append_rows(fresh, target, EVALUATION_KEY[0])
 
-    run_file_stream(spark, source, EVALUATION_RECORDS, handle, checkpoint_dir, files_per_trigger)
-    if not path_exists(spark, report_path):
-        return reports.anomaly_report(spark.createDataFrame([], FLAG_LOG))
-    # One report row per processed batch; the current report is the latest.
-    history = spark.read.parquet(report_path)
-    latest = history.agg(F.max("batch_id").alias("batch_id"))
-    return history.join(latest, "batch_id", "left_semi").drop("batch_id").distinct()
+    run_file_stream(
+        spark, source, EVALUATION_RECORDS, handle, os.path.join(checkpoint_dir, "evaluations"), files_per_trigger
+    )
+    current = read_target(spark, totals, FLAG_TOTALS)
+    return reports.anomaly_totals(current.agg(*[F.max_by(f, "report_batch").alias(f) for f in ANOMALY_FLAGS]))

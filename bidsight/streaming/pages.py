@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bidsight.functions import has_bid_id
 from bidsight.operators import extract
-from bidsight.operators.incremental import append_new_keys, read_target, stage
+from bidsight.operators.incremental import append_new_keys, new_rows, read_target, stage
 from bidsight.operators.reports import flag_count
 from bidsight.plans.ingest import (
     METRIC_COLUMNS,
@@ -35,7 +35,6 @@ from bidsight.schemas import TENDER_PAGES
 from bidsight.streaming.appends import run_file_stream
 
 NA = extract.NA
-BID_ID = "bid_id string"
 TEXT_HASH = "text_hash string"
 
 
@@ -86,7 +85,7 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     append_new_keys(spark, rejected, paths["rejects"], ["page_id"])
 
     tenders = known.select(F.col("tender").alias("bid_id")).distinct()
-    new_tenders = tenders.join(read_target(spark, paths["completed"], BID_ID), "bid_id", "left_anti")
+    new_tenders = new_rows(tenders, paths["completed"], ["bid_id"])
     accepted, malformed = accepted_evaluations(evaluated)
     per_bid_flags = evaluated.groupBy("bid_id").agg(F.max(flag_count()).alias("_flags"))
     counters = (

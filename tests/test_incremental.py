@@ -1,11 +1,12 @@
 """Insert-if-absent appends, file streams and page ingest on made-up inputs."""
 
 import os
+import re
 import time
 
 from pyspark.sql import functions as F
 
-from bidsight.operators.incremental import append_new_keys
+from bidsight.operators.incremental import append_new_keys, new_rows, read_target
 from bidsight.plans import incremental_jobs
 from bidsight.operators import normalize
 from bidsight.schemas import CLEAN_LISTINGS
@@ -51,13 +52,34 @@ def test_append_is_idempotent_and_never_updates(spark, scratch):
     stored = spark.createDataFrame([("B1", "old")], "bid_id string, bid_status string")
     stored.write.parquet(target)
     batch = spark.createDataFrame([("B1", "new"), ("B2", "x"), (None, "y")], "bid_id string, bid_status string")
-    assert append_new_keys(spark, batch, target, ["bid_id"], count=True) == 2
-    assert append_new_keys(spark, batch, target, ["bid_id"], count=True) == 0
+    assert append_new_keys(spark, batch, target, ["bid_id"]) == 2
+    assert append_new_keys(spark, batch, target, ["bid_id"]) == 0
     append_new_keys(spark, batch, target, ["bid_id"])
     rows = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
     assert rows == sorted([("B1", "old"), ("B2", "x"), (None, "y")], key=repr)
 
 
+def test_append_reads_only_the_folders_it_touches(spark, scratch):
+    target = os.path.join(scratch, "tenders")
+    rows = lambda numbers: spark.createDataFrame([(f"GEM/2026/B/{n}", n) for n in numbers], "bid_id string, n long")
+    assert append_new_keys(spark, rows(range(3_000_000, 3_200_000, 1000)), target, ["bid_id"]) == 200
+    fresh = new_rows(rows([3_000_000, 3_000_001, 3_009_999]), target, ["bid_id"])
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    (pruned,) = re.findall(r"PartitionFilters: \[[^]]*key_part#\d+ (?:=|IN) [^]]*\]", plan)
+    assert len(re.findall(r"\d+(?=[,)\]])", pruned.split("key_part#")[-1])) == 1
+    assert sorted(r.n for r in fresh.collect()) == [3_000_001, 3_009_999]
+    assert append_new_keys(spark, rows([3_000_000, 3_000_001]), target, ["bid_id"]) == 1
+    assert append_new_keys(spark, rows([]), target, ["bid_id"]) == 0
+    assert read_target(spark, target, "bid_id string, n long").count() == 201
+
+
+def test_append_of_null_and_composite_keys(spark, scratch):
+    target = os.path.join(scratch, "quotes")
+    batch = spark.createDataFrame([(None, "a"), (None, None), ("B1", None), ("B1", "a")], "bid_id string, vendor_name string")
+    assert append_new_keys(spark, batch, target, ["bid_id", "vendor_name"]) == 4
+    assert append_new_keys(spark, batch, target, ["bid_id", "vendor_name"]) == 0
+
+
 def test_append_files_equals_normalize(spark, scratch):
     raw = evaluation_rows(spark)
     target = os.path.join(scratch, "evaluations")
