@@ -72,13 +72,13 @@ def new_rows(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return batch.join(stored, [batch[k].eqNullSafe(stored[f"_stored_{k}"]) for k in keys], "left_anti")
 
 
-def append_rows(df: DataFrame, path: str, key: str) -> int:
+def append_rows(df: DataFrame, path: str, key: str, by_key: bool = True) -> int:
     """Append ``df`` to the table at ``path``, by folders of ``key`` unless it is stored otherwise.
 
     Returns the number of rows, observed while they are written.
     """
     spark, written = df.sparkSession, Observation()
-    by_key = not table_exists(spark, path) or _in_key_parts(spark, path)
+    by_key = _in_key_parts(spark, path) if table_exists(spark, path) else by_key
     if by_key:
         df = df.withColumn(KEY_PART, key_part(F.col(key))).hint("rebalance", KEY_PART)
     writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
@@ -87,14 +87,20 @@ def append_rows(df: DataFrame, path: str, key: str) -> int:
 
 
 def append_new_keys(
-    spark: SparkSession, batch: DataFrame, target_path: str, keys: list[str], schema: T.StructType | None = None
+    spark: SparkSession,
+    batch: DataFrame,
+    target_path: str,
+    keys: list[str],
+    schema: T.StructType | None = None,
+    by_key: bool = True,
 ) -> int:
     """Append the batch rows whose key the target does not hold; returns how many there were.
 
     ``batch`` must already be one row per key. The target's file list is
     fixed when the write is planned and new files are committed only at the
     end, so reading and appending the same table in one job is safe, and a
-    repeated batch finds its keys stored.
+    repeated batch finds its keys stored. Keys that are hashes touch every folder, so
+    folders by key (``by_key``) only slow their tables down.
     """
     rows = batch.select(*(schema or batch.schema).names)
-    return append_rows(new_rows(rows, target_path, keys), target_path, keys[0])
+    return append_rows(new_rows(rows, target_path, keys), target_path, keys[0], by_key)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bidsight.functions import has_bid_id, strip_ws
 from bidsight.operators import extract
 from bidsight.plans.ingest import completed_ids, scrape_pages_to_raw
+from bidsight.plans.pipelines import pages_to_reports
 from bidsight.session import work_dir
 from bidsight.sources.tables import read_table
 
@@ -121,3 +122,8 @@ def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "ingest_metrics")
     scrape_pages_to_raw(spark, _pages(spark, root), read_table(spark, root, "crawl_checkpoints"), out)
     return spark.read.parquet(os.path.join(out, "metrics"))
+
+
+def pages_to_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """All reports from the stored pages, in a fresh folder."""
+    return pages_to_reports(spark, _pages(spark, root), work_dir(spark, "pages_to_reports"))

@@ -199,7 +199,13 @@ def validate_vendor_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    return validate.split_rejects(_listings(spark, root), _results(spark, root), _evaluations(spark, root))
+    """Accepted and rejected records as stored tables in a fresh folder; returns the rejects."""
+    raw = {
+        DATASET_LISTINGS: _listings(spark, root),
+        DATASET_RESULTS: _results(spark, root),
+        DATASET_EVALUATIONS: _evaluations(spark, root),
+    }
+    return pipelines.split_records(raw, work_dir(spark, "split_rejects"))
 
 
 # Quality checks ---------------------------------------------------------------------------

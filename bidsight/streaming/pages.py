@@ -119,7 +119,7 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     )
     append_new_keys(spark, metrics, paths["metrics"], ["batch_id"])
     append_new_keys(spark, tenders, paths["completed"], ["bid_id"])
-    append_new_keys(spark, changed.select("text_hash").distinct(), paths["page_texts"], ["text_hash"])
+    append_new_keys(spark, changed.select("text_hash").distinct(), paths["page_texts"], ["text_hash"], by_key=False)
 
 
 def ingest_page_stream(
