@@ -56,6 +56,8 @@ FINANCIAL_FIELDS = COMMON_FIELDS + [
     ("rank", ["rank", "l1", "position", "order"]),
 ]
 
+PANEL_FIELDS = {"technical": TECHNICAL_FIELDS, "financial": FINANCIAL_FIELDS}
+
 EVALUATION_COLUMNS = [
     "page_id",
     "row_no",
@@ -282,13 +284,13 @@ def _field_spec(fields: list[tuple[str, list[str]]]) -> Column:
     )
 
 
-def header_mapping(headers: Column, panel: Column) -> Column:
+def header_mapping(headers: Column, panel: Column, fields: dict[str, list] = PANEL_FIELDS) -> Column:
     """Greedy header-to-field mapping as ``array<struct<field, col_index>>``.
 
     Headers are taken left to right; each takes the first field, in field
     order, that is still unmapped and has a synonym inside the header.
     """
-    spec = F.when(panel == "technical", _field_spec(TECHNICAL_FIELDS)).otherwise(_field_spec(FINANCIAL_FIELDS))
+    spec = F.when(panel == "technical", _field_spec(fields["technical"])).otherwise(_field_spec(fields["financial"]))
     indexed = F.transform(headers, lambda h, i: F.named_struct(F.lit("h"), h, F.lit("i"), i))
     start = F.array().cast("array<struct<field:string,col_index:int>>")
 
@@ -304,10 +306,28 @@ def header_mapping(headers: Column, panel: Column) -> Column:
     return F.aggregate(indexed, start, step)
 
 
-def map_columns(tables: DataFrame) -> DataFrame:
-    """Column position of every canonical field found in each panel's headers."""
-    mapped = tables.select("page_id", "panel", F.explode(header_mapping(F.col("headers"), F.col("panel"))).alias("m"))
-    return mapped.select("page_id", "panel", "m.field", "m.col_index")
+def map_columns(tables: DataFrame, fields: dict[str, list] = PANEL_FIELDS) -> DataFrame:
+    """Column position of every canonical field found in each panel's headers.
+
+    ``fields`` lists the fields of each panel with the synonyms to look for.
+    """
+    mapping = header_mapping(F.col("headers"), F.col("panel"), fields)
+    return tables.select("page_id", "panel", F.explode(mapping).alias("m")).select("page_id", "panel", "m.field", "m.col_index")
+
+
+def header_drift(tables: DataFrame, pages: DataFrame, fields: dict[str, list] = PANEL_FIELDS) -> DataFrame:
+    """The header layouts of each panel, when they were seen, and what the synonyms leave open."""
+    layouts = tables.select("page_id", "panel", "headers").join(pages.select("page_id", "fetched_at"), "page_id").groupBy(
+        "panel", "headers"
+    ).agg(F.count("*").alias("pages"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    mapped = layouts.withColumn("m", header_mapping(F.col("headers"), F.col("panel"), fields))
+    names = {panel: F.array(*[F.lit(name) for name, _ in own]) for panel, own in fields.items()}
+    own = F.when(F.col("panel") == "technical", names["technical"]).otherwise(names["financial"])
+    return mapped.select(
+        "panel", "headers", "pages", "first_seen", "last_seen",
+        F.filter("headers", lambda _, i: ~F.array_contains(F.col("m.col_index"), i)).alias("unmapped_headers"),
+        F.filter(own, lambda f: ~F.array_contains(F.col("m.field"), f)).alias("missing_fields"),
+    )
 
 
 def _lookup(cols: Column, cells: Column, field: str, default: str = NA) -> Column:

@@ -80,8 +80,8 @@ def dedup_counts(df: DataFrame, keys: list[str], order: str = "_seq") -> DataFra
     )
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
-    """Raw listing records to the 13 cleaned columns plus ``_seq``, every row kept."""
+def clean_listings(raw: DataFrame, *keep: str) -> DataFrame:
+    """Raw listing records to the 13 cleaned columns plus ``_seq`` and ``keep``, every row kept."""
     ministry, department, _ = split_department("department")
     return raw.select(
         clean_text("bid_id").alias("bid_id"),
@@ -98,6 +98,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
         clean_datetime("end_date").alias("end_date"),
         clean_text("bid_link").alias("bid_link"),
         F.col("_seq"),
+        *keep,
     )
 
 

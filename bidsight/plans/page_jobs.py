@@ -127,3 +127,8 @@ def ingest_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 def pages_to_reports_job(spark: SparkSession, root: str) -> DataFrame:
     """All reports from the stored pages, in a fresh folder."""
     return pages_to_reports(spark, _pages(spark, root), work_dir(spark, "pages_to_reports"))
+
+
+def header_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    pages = _pages(spark, root)
+    return extract.header_drift(extract.extract_tables(extract.parsed_results(pages)), pages)

@@ -26,7 +26,7 @@ from bidsight.functions import (
     split_department,
     split_items,
 )
-from bidsight.operators import bids, normalize, quality, reports, validate
+from bidsight.operators import bids, market, normalize, quality, reports, validate
 from bidsight.schemas import DATASET_EVALUATIONS, DATASET_LISTINGS, DATASET_RESULTS
 from bidsight.operators.incremental import stage
 from bidsight.plans import incremental_jobs, pipelines
@@ -393,14 +393,31 @@ def bid_risk_table_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def vendor_profile_coverage_job(spark: SparkSession, root: str) -> DataFrame:
-    profiles = read_table(spark, root, "vendor_profiles")
-    checked = validate.validate_vendor_profiles(profiles).where("is_valid")
-    valid = checked.select(
+def valid_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned ``name`` and trimmed ``id`` of the valid rows of the vendor master."""
+    checked = validate.validate_vendor_profiles(read_table(spark, root, "vendor_profiles")).where("is_valid")
+    return checked.select(
         clean_text("vendor_name").alias("name"),
         F.regexp_replace("vendor_id", r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "").alias("id"),
     )
-    return reports.vendor_profile_coverage(_report_evaluations(spark, root), valid)
+
+
+def vendor_profile_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vendor_profile_coverage(_report_evaluations(spark, root), valid_profiles(spark, root))
+
+
+def item_price_benchmark_job(spark: SparkSession, root: str) -> DataFrame:
+    return market.item_price_benchmark(_results(spark, root), _report_listings(spark, root))
+
+
+def consolidated_vendors_job(spark: SparkSession, root: str) -> DataFrame:
+    return market.consolidated_vendors(
+        _staged(spark, _report_evaluations(spark, root), "consolidated_vendors"), valid_profiles(spark, root)
+    )
+
+
+def listing_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return market.listing_history(_listings(spark, root))
 
 
 def approx_distinct_vendors_job(spark: SparkSession, root: str) -> DataFrame:
