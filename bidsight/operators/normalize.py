@@ -145,8 +145,16 @@ def clean_evaluations(raw: DataFrame) -> DataFrame:
 
 def evaluations_with_analytics(raw: DataFrame, **thresholds) -> DataFrame:
     """Cleaned seller rows with award flag, gaps and flags, before deduplication."""
-    annotated = annotate_rows(clean_evaluations(raw), "source_page", **thresholds)
-    return annotated.select(*EVALUATION_COLUMNS, "_seq")
+    return with_analytics(clean_evaluations(raw), **thresholds)
+
+
+def with_analytics(cleaned: DataFrame, **thresholds) -> DataFrame:
+    """Award flag, gaps and flags for the rows of :func:`clean_evaluations`.
+
+    The rows are read several times; where that costs more than writing them once, pass
+    them as a stored table.
+    """
+    return annotate_rows(cleaned, "source_page", **thresholds).select(*EVALUATION_COLUMNS, "_seq")
 
 
 def normalize_listings(raw: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bidsight.operators import normalize
 from bidsight.operators.incremental import append_new_keys, read_target
 from bidsight.schemas import CLEAN_EVALUATIONS, CLEAN_LISTINGS
 from bidsight.plans.pipelines import with_seq
+from bidsight.session import work_dir
+from bidsight.sources.tables import spread
 
 LISTING_KEY = ["bid_id"]
 EVALUATION_KEY = ["bid_id", "vendor_name"]
@@ -44,11 +47,13 @@ def append_evaluation_batch(spark: SparkSession, raw: DataFrame, target_path: st
 def append_evaluation_files(spark: SparkSession, raw: DataFrame, target_path: str) -> DataFrame:
     """Apply the raw evaluation rows file by file, in ascending file order.
 
-    The loop runs over file names only (metadata); each file is one
-    distributed append. A page never spans files, so per-file analytics
-    equal whole-table analytics.
+    The rows are first laid out in one folder per file, so each append reads its own only.
+    The loop runs over file names (metadata); each file is one distributed append. A page
+    never spans files, so per-file analytics equal whole-table analytics.
     """
-    names = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in names:
-        append_evaluation_batch(spark, raw.where(F.col("source_file") == name), target_path)
+    path = work_dir(spark, "evaluation_files")
+    raw.withColumn("file", F.col("source_file")).hint("rebalance", "file").write.partitionBy("file").parquet(path)
+    files = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("file", T.StringType())])).parquet(path)
+    for (name,) in files.select("file").distinct().orderBy("file").collect():
+        append_evaluation_batch(spark, spread(files.where(F.col("file") == name).drop("file")), target_path)
     return read_target(spark, target_path, EVALUATION_TARGET)

@@ -140,8 +140,13 @@ def flag_awarded_job(spark: SparkSession, root: str) -> DataFrame:
     return bids.flag_awarded(normalize.clean_evaluations(_evaluations(spark, root)))
 
 
+def _cleaned_evaluations(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Cleaned seller rows, stored so that each is cleaned once however often it is read."""
+    return _staged(spark, normalize.clean_evaluations(_evaluations(spark, root)), job)
+
+
 def bid_pricing_job(spark: SparkSession, root: str) -> DataFrame:
-    return bids.bid_pricing(normalize.clean_evaluations(_evaluations(spark, root)))
+    return bids.bid_pricing(_cleaned_evaluations(spark, root, "bid_pricing"))
 
 
 def l1_gaps_job(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +169,8 @@ def normalize_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_evaluations_job(spark: SparkSession, root: str) -> DataFrame:
-    return normalize.normalize_evaluations(_evaluations(spark, root))
+    analysed = normalize.with_analytics(_cleaned_evaluations(spark, root, "normalize_evaluations"))
+    return normalize.dedup_first(analysed, ["bid_id", "vendor_name"])
 
 
 def dedup_listings_job(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +227,8 @@ def _normalized(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
 
 def orphan_evaluations_job(spark: SparkSession, root: str) -> DataFrame:
     _, results, evaluations = _normalized(spark, root)
-    return quality.orphan_evaluations(evaluations, results)
+    keys = _staged(spark, evaluations.select("_seq", "bid_id", "vendor_name"), "orphan_evaluations")
+    return quality.orphan_evaluations(keys, results)
 
 
 def inconsistent_winners_job(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +432,8 @@ def approx_distinct_vendors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_vendors_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_top_vendors(_report_evaluations(spark, root))
+    names = _staged(spark, _report_evaluations(spark, root).select("vendor_name"), "approx_top_vendors")
+    return reports.approx_top_vendors(names)
 
 
 # Pipelines and incremental writes ---------------------------------------------------------

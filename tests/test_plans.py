@@ -41,3 +41,8 @@ def test_page_parser_is_the_only_python(spark, data_root):
     plan = executed_plan(page_jobs.evaluate_bids_job(spark, os.path.join(data_root, "sf0.001")))
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_evaluations_are_cleaned_once(spark, data_root):
+    plan = executed_plan(record_jobs.normalize_evaluations_job(spark, os.path.join(data_root, "sf0.001")))
+    assert "FileScan" in plan and "evaluation_records" not in plan and "Normalizer" not in plan
