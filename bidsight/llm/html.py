@@ -6,7 +6,8 @@ and dive where it ends. Short lines belong to the article too if they stand in t
 element as its dense ones, or between them.
 
 Elements named as something beside the article, such as menus and adverts, are removed
-first, unless they turn out to be a wrapper around the article.
+first, unless they turn out to be a wrapper around the article. Where a page marks its
+article as such, what is left inside the mark is the text, and density need not find it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 #: A window with this much text is dense; on pages with less, one with half of the densest window's.
 DENSE_CHARS = 80
-#: Runs of text with less than this share of the largest run are left out.
+#: Elements with less than this share of the most text are no home of the article on their own.
 MIN_SHARE = 0.25
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
@@ -79,6 +80,7 @@ class Line(NamedTuple):
     outer: int
     leaf: str  # the element that the text stands in
     nth: int
+    article: bool  # in an article element
 
 
 @dataclass
@@ -92,11 +94,14 @@ class Part:
     held: int = 0  # characters outside links
 
 
-def _side(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is named as beside the article, and whether that is sure."""
+def _side(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is named as beside the article, and whether that is sure.
+
+    The header of an article holds its title, and a paragraph is no layout, whatever its name.
+    """
     names = [v.strip("\"'") for v in NAMES.findall(attributes)]
-    sure = name in SIDE_ELEMENTS or any(map(SIDE_NAMES.search, names))
-    return sure or name == "form" or any(map(LAYOUT_NAMES.search, names)), sure
+    sure = name in SIDE_ELEMENTS and not (in_article and name == "header") or any(map(SIDE_NAMES.search, names))
+    return sure or name == "form" or name not in PROSE and any(map(LAYOUT_NAMES.search, names)), sure
 
 
 def lines_of(page: str) -> tuple[list[Line], list[Part]]:
@@ -115,7 +120,7 @@ def lines_of(page: str) -> tuple[list[Line], list[Part]]:
         nonlocal plain
         if line := " ".join(html.unescape("".join(text)).split()):
             top = stack[-1]
-            lines.append(Line(line, min(plain, len(line)), top.part, top.home, top.outer, top.name, len(lines)))
+            lines.append(Line(line, min(plain, len(line)), top.part, top.home, top.outer, top.name, len(lines), top.article))
         text.clear()
         plain = 0
 
@@ -153,7 +158,7 @@ def lines_of(page: str) -> tuple[list[Line], list[Part]]:
                 end_line()
                 close({name})
             continue
-        side, sure = _side(name, tag[3]) if name not in ARTICLE else (False, False)
+        side, sure = _side(name, tag[3], stack[-1].article) if name not in ARTICLE else (False, False)
         if inline and not side and not opened[name]:
             continue
         if not inline:
@@ -268,12 +273,12 @@ def main_text(page: str | None) -> str:
     lines, parts = lines_of(page or "")
     removed = _removed(lines, parts)
     lines = [line for line in lines if not removed[line.part]]
+    if any(line.article and line.plain for line in lines):
+        return " ".join(line.text for line in lines if line.article)
     weights = [line.plain for line in lines]
     if not any(weights):
         weights = [len(line.text) for line in lines]
-    runs = [(sum(weights[a:b]), a, b) for a, b in _runs(lines, weights)]
-    most = max((size for size, *_ in runs), default=0)
-    return " ".join(line.text for size, a, b in runs if size >= MIN_SHARE * most for line in lines[a:b])
+    return " ".join(line.text for a, b in _runs(lines, weights) for line in lines[a:b])
 
 
 def main_text_column(page: Column) -> Column:

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsight.llm.tables import prepare_workers, staged
+from bidsight.operators.ordering import numbered
 
 LENGTH = 50
 ANCHOR = 16
@@ -291,14 +292,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Texts count as UTF-8 bytes, null as empty. Strings are judged on the texts as given,
     not on what is left of them. Rows with a null id are returned whole and no evidence
-    against others; rows that repeat an id should repeat the text. Other columns are ignored.
+    against others. Where ids repeat, rows with the same id count as documents of their own,
+    in any fixed order. Other columns are ignored.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``,
     the bytes left.
     """
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count():
+        rows = numbered(docs.withColumnRenamed("doc_id", "own_id"), "own_id", "text")
+        number = F.when(F.col("own_id").isNotNull(), F.col("number")).alias("doc_id")
+        left = _remove_repeats(rows.select(number, "text", "own_id"))
+        return left.select(F.col("own_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+    return _remove_repeats(docs)
+
+
+def _remove_repeats(docs: DataFrame) -> DataFrame:
+    """The same for ids that do not repeat; other columns are kept."""
+    others = [c for c in docs.columns if c != "text"]
+    long_enough = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     size = long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     shared = (
@@ -313,11 +326,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = staged(wanted.join(repeated, "doc_id", "left"), "wanted")
     found = staged(
         long_enough.join(wanted, "doc_id")
-        .mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long, size long")
-        .withColumn("print", F.xxhash64("around", "lead")),
+        .mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long, size long"),
         "around",
     )
-    around = found.where("around is not null")
+    # Hashes do not compress, so they are made anew for each read.
+    around = found.where("around is not null").withColumn("print", F.xxhash64("around", "lead"))
     texts = staged(around.groupBy("anchor", "print", "lead", "around").agg(F.min("doc_id").alias("first")), "texts")
     # Stored, so that Spark knows how small it is.
     crowded = staged(texts.groupBy("anchor").count().where(f"count > {SORTED_TEXTS}").select("anchor"), "crowded")
@@ -338,4 +351,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.flatten(F.collect_list(F.transform("spans", lambda x: x + F.col("start")))).alias("removed")),
         "removed",
     )
-    return docs.join(removed, "doc_id", "left").select("doc_id", _remove()("text", "removed").alias("r")).select("doc_id", "r.*")
+    return docs.join(removed, "doc_id", "left").select(*others, _remove()("text", "removed").alias("r")).select(*others, "r.*")

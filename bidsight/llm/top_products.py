@@ -91,8 +91,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     ``vectors`` has ``vec_id`` (unique) and ``embedding``; each component x counts as
     floor(``scale`` * x). The queries are the rows where ``is_query`` holds; a query never
     finds itself. Ties go to the smaller id. Rows that have no id, or a vector that is
-    null, empty or holds a null or non-finite component, take no part. All vectors are
-    expected to be equally wide; other columns are ignored.
+    null, empty or holds a null or non-finite component, take no part. Components that a
+    vector lacks, where others are wider, count as 0. Other columns are ignored.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
@@ -102,7 +102,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     sound = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~wrong).select(
         "vec_id", scaled.alias("vector"), is_query.alias("asked")
     ).withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
-    blocks = max(1, -(-sound.count() // BLOCK_VECTORS))
+    count, width = sound.agg(F.count("*"), F.max(F.size("vector"))).first()
+    sound = sound.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width or 0) - F.size("vector"))))
+    blocks = max(1, -(-count // BLOCK_VECTORS))
     rows = staged(
         sound.repartitionByRange(blocks, F.desc("length"), "vec_id").withColumn("block", F.spark_partition_id()), "by-length"
     )

@@ -58,3 +58,12 @@ def test_two_stage_order_equals_direct_sort():
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_ids_with_other_texts(spark):
+    shared = "a passage that is a good deal longer than fifty bytes, for a start"
+    rows = [(1, shared), (1, "short"), (2, "x" + shared), (2, ""), (None, shared)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [
+        (0, len(shared), 0), (1, 5, 0), (1, len(shared), 0), (2, 0, 0), (2, len(shared) + 1, len(shared))
+    ]

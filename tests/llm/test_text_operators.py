@@ -181,8 +181,15 @@ LINKS = "<ul>" + "<li><a href='/x'>A rather long headline of some other story</a
         (f'<div><p>{DENSE * 9}</p><div class="ad">Buy now</div><p>End.</p></div>', f"{DENSE * 9} End."),
         (f'<div><div><p>{DENSE * 9}</div><div class="ad">Buy now</div><div><p>{DENSE}</div></div>', f"{DENSE * 9} {DENSE}"),
         (f"<div><div><p>{DENSE * 2}</div><div><h2>Last</h2><p>End.</div></div>", f"{DENSE * 2} Last End."),
+        (f"<div><p>{DENSE * 9}</div>{LINKS}<div><p>{DENSE}</div>", f"{DENSE * 9} {DENSE}"),
+        (f"<div><h2>First</h2><p>{DENSE}</div>{LINKS}<div><p>{DENSE * 9}</div>", f"First {DENSE} {DENSE * 9}"),
+        (f"<article><p>{DENSE}</p><ul><li><a href='/s'>A source</a></li></ul></article>", f"{DENSE} A source"),
+        (f"<header>Site</header><article><header><h1>Title</h1></header><p>{DENSE}</article>", f"Title {DENSE}"),
+        (f'<div><p>{DENSE}<p class="share-price">It fell by two.</div>', f"{DENSE} It fell by two."),
+        (f"<div>{DENSE} So we store cookies.</div><article><p>{DENSE}</article>", DENSE),
     ],
-    ids=["script", "open paragraph", "open item", "wrapper", "plain menus", "short part", "split article", "short section"],
+    ids=["script", "open paragraph", "open item", "wrapper", "plain menus", "short part", "split article", "short section",
+         "links between", "short start", "sources", "title in header", "named paragraph", "plain notice"],
 )
 def test_page_text_is_whole_without_what_lies_beside(page, article):
     assert html.main_text(page) == article

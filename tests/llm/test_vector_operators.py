@@ -92,3 +92,9 @@ def test_components_of_chains_stars_and_pairs(spark):
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     want = {i: 10 for i in range(10, 61)} | {i: 100 for i in range(100, 140)} | {200: 200, 201: 200}
     assert got == want
+
+
+def test_products_of_vectors_with_other_widths(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0]), (3, [1.0, 1.0, 9.0])]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 1, k=5, scale=1)
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(3, 3), (2, 1)]
