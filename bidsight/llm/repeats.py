@@ -133,7 +133,7 @@ def _all_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks that an earlier document has, without text, and the text around all other shared anchors."""
-    columns = ["anchor", "around", "lead", "doc_id", "start", "size"]
+    columns = ["around", "lead", "doc_id", "start", "size"]
     for batch in batches:
         rows = []
         for doc_id, text, shared, repeated in zip(batch["doc_id"], batch["text"], batch["anchors"], batch["blocks"]):
@@ -144,13 +144,13 @@ def _around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 known = set(repeated)
                 # The first entry, before the text, keeps the search below free of special cases.
                 gone = np.array([(-1, -1)] + [(a, b) for a, b, block in blocks(data, at, own) if block in known])
-                rows += [(0, None, 0, doc_id, a, b - a) for a, b in gone[1:].tolist()]
+                rows += [(None, 0, doc_id, a, b - a) for a, b in gone[1:].tolist()]
                 block_of = np.searchsorted(gone[:, 0], np.maximum(at - REACH, 0), "right") - 1
                 wanted &= np.minimum(at + LENGTH, len(data)) > gone[block_of, 1]
-            for p, anchor in zip(at[wanted].tolist(), own[wanted].tolist()):
+            for p in at[wanted].tolist():
                 start = max(0, p - REACH)
                 around = data[start : p + LENGTH]
-                rows.append((anchor, around, p - start, doc_id, start, len(around)))
+                rows.append((around, p - start, doc_id, start, len(around)))
             if len(rows) > 20_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -326,12 +326,13 @@ def _remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = staged(wanted.join(repeated, "doc_id", "left"), "wanted")
     found = staged(
         long_enough.join(wanted, "doc_id")
-        .mapInPandas(_around, "anchor long, around binary, lead int, doc_id long, start long, size long"),
+        .mapInPandas(_around, "around binary, lead int, doc_id long, start long, size long"),
         "around",
     )
     # Hashes do not compress, so they are made anew for each read.
-    around = found.where("around is not null").withColumn("print", F.xxhash64("around", "lead"))
-    texts = staged(around.groupBy("anchor", "print", "lead", "around").agg(F.min("doc_id").alias("first")), "texts")
+    hashes = {"anchor": F.xxhash64(F.expr(f"substring(around, lead + 1, {ANCHOR})")), "print": F.xxhash64("around", "lead")}
+    around = found.where("around is not null").withColumns(hashes)
+    texts = staged(around.groupBy("lead", "around").agg(F.min("doc_id").alias("first")), "texts").withColumns(hashes)
     # Stored, so that Spark knows how small it is.
     crowded = staged(texts.groupBy("anchor").count().where(f"count > {SORTED_TEXTS}").select("anchor"), "crowded")
     overlaps = staged(
