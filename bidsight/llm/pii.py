@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from bidsight.functions.text import let
 
-SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
+SPAN = "struct<kind:string,start:int,end:int,score:double>"
+GROUP_ITEMS = 200
+PAGE_CHARS = 2000
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
@@ -110,39 +112,61 @@ CHECKED_KINDS = [
 ]
 
 
-def _spans(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind, by start."""
+def _in_order(items: Column, of: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Walk an array with a position: ``at``, where the walk ends, and ``out``, what it gave.
 
-    def found(parts: Column) -> Column:
-        rows = F.arrays_zip(
-            parts["hits"], parts["gaps"], F.slice(parts["gaps"], F.lit(2), F.size(parts["hits"]))
+    ``step(at, item)`` returns the next ``at`` and an ``out`` of type ``of``. Adding to an
+    array copies it, so results are gathered by groups of items, and these joined at the end.
+    """
+
+    def add(state: Column, item: Column) -> Column:
+        return let(
+            step(state["at"], item),
+            lambda new: F.struct(new["at"].alias("at"), F.concat(state["out"], F.array(new["out"])).cast(f"array<{of}>").alias("out")),
         )
-        placed = F.aggregate(
-            F.slice(rows, F.lit(1), F.size(parts["hits"])),
-            F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-            lambda state, row: _next(state, row["hits"], row["gaps"], row["2"]),
-            lambda state: state["spans"],
+
+    def add_group(state: Column, number: Column) -> Column:
+        group = F.slice(items, number * GROUP_ITEMS + 1, F.lit(GROUP_ITEMS))
+        none = F.array().cast(f"array<{of}>")
+        return let(
+            F.aggregate(group, F.struct(state["at"].alias("at"), none.alias("out")), add),
+            lambda new: F.struct(
+                new["at"].alias("at"), F.concat(state["out"], F.array(new["out"])).cast(f"array<array<{of}>>").alias("out")
+            ),
         )
-        return F.filter(placed, lambda s: s["score"] >= MIN_SCORE)
 
-    def _next(state: Column, hit: Column, before: Column, after: Column) -> Column:
-        start = state["at"] + F.length(before)
+    return F.aggregate(
+        F.sequence(F.lit(0), F.floor(F.size(items) / GROUP_ITEMS).cast("int")),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{of}>>").alias("out")),
+        add_group,
+        lambda state: F.struct(state["at"].alias("at"), F.flatten(state["out"]).alias("out")),
+    )
+
+
+def _spans(text: Column, kind: Kind) -> Column:
+    """Confirmed spans of one kind, by start."""
+
+    def place(at: Column, row: Column) -> Column:
+        hit, before, after = row["hits"], row["gaps"], row["2"]
+        start = at + F.length(before)
         near = F.lower(F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))))
         score = F.when(
             kind.valid(hit), kind.score + F.when(near.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
         ).otherwise(0.0)
-        span = F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(hit)).alias("end"), score.alias("score")
-        )
-        return F.struct(
-            (start + F.length(hit)).alias("at"), F.concat(state["spans"], F.array(span)).cast(SPAN).alias("spans")
-        )
+        end = start + F.length(hit)
+        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+        return F.struct(end.alias("at"), span.alias("out"))
+
+    def found(parts: Column) -> Column:
+        count = F.size(parts["hits"])
+        rows = F.slice(F.arrays_zip(parts["hits"], parts["gaps"], F.slice(parts["gaps"], F.lit(2), count)), F.lit(1), count)
+        return F.filter(let(rows, lambda r: _in_order(r, SPAN, place))["out"], lambda s: s["score"] >= MIN_SCORE)
 
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hits"),
         F.split(text, kind.pattern, -1).alias("gaps"),
     )
-    return F.when(text.rlike(kind.hint), let(parts, found)).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(kind.hint), let(parts, found)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -183,23 +207,27 @@ def mask_personal_data(text: Column) -> Column:
     Of spans that overlap, the first gives the name and all are covered. Null stays null.
     """
 
-    def masked(spans: Column) -> Column:
-        def step(state: Column, span: Column) -> Column:
-            clear = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-            return F.when(
-                span["start"] >= state["at"],
-                F.struct(
-                    span["end"].alias("at"),
-                    F.concat(state["out"], F.array(F.concat(clear, F.lit("["), F.upper(span["kind"]), F.lit("]")))).alias("out"),
-                ),
-            ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
-
-        whole = F.aggregate(
-            F.array_sort(spans, lambda a, b: a["start"] - b["start"]),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-            step,
-            lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))),
+    def part(pages: Column, start: Column, end: Column) -> Column:
+        """Code points ``start`` to ``end``, looked up in the pages that hold them."""
+        first = F.floor(start / PAGE_CHARS).cast("int")
+        held = F.slice(pages, first + 1, F.floor(end / PAGE_CHARS).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * PAGE_CHARS + 1, end - start)
+
+    def masked(found: Column) -> Column:
+        def step(at: Column, span: Column) -> Column:
+            name = F.concat(part(found["pages"], at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.struct(
+                F.greatest(at, span["end"]).alias("at"), F.when(span["start"] >= at, name).otherwise("").alias("out")
+            )
+
+        return let(
+            _in_order(found["spans"], "string", step),
+            lambda done: F.concat(F.array_join(done["out"], ""), part(found["pages"], done["at"], F.length(text))),
         )
-        return F.when(F.size(spans) == 0, text).otherwise(whole)
 
-    return F.when(text.isNotNull(), let(F.concat(*[_spans(text, k) for k in BASE_KINDS + CHECKED_KINDS]), masked))
+    spans = F.concat(*[_spans(text, k) for k in BASE_KINDS + CHECKED_KINDS])
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}"), F.lit(0))
+    ordered = lambda s: F.struct(F.array_sort(s, lambda a, b: a["start"] - b["start"]).alias("spans"), pages.alias("pages"))
+    return F.when(
+        text.isNotNull(), let(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(let(ordered(s), masked)))
+    )

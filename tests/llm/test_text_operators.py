@@ -33,7 +33,7 @@ def documents(spark, rows):
 PERSONAL = [
     None, "", "none here", "a@b.com..x@y.zz", "x.a@b.co@d.com", "999.1.2.3.4 1.2.3.4.5.6.7.8 300.1.1.1",
     "4111 1111 1111 1111", "1 4111-1111-1111-1111 2", "é😀 a_b@c.d é +1 (650) 555-1234 -", "+1 ++12345678 +123.",
-    "1" * 20000, "a" * 20000, "a@b" + ".c" * 5000, "1 " * 2000, " ".join(["4111111111111111"] * 50),
+    "ask a@b.cc or 1.2.3.4 now " * 450, "1" * 20000, "a" * 20000, "a@b" + ".c" * 5000, "1 " * 2000, " ".join(["4111111111111111"] * 50),
     " ".join("4111111111111111"), "-".join("4111111111111111"),
 ]
 PATTERNS = {
@@ -74,9 +74,11 @@ def test_personal_data_needs_checksum_or_context(spark):
 
 
 def test_masking_replaces_spans_and_keeps_the_rest(spark):
-    texts = ["é a@b.cc and 1.2.3.4!", "clean", None, ""]
+    long = "é😀 a@b.cc and 1.2.3.4! " + "x" * 5000
+    texts = ["é a@b.cc and 1.2.3.4!", "clean", None, "", long * 300, "+1.2.3.4.5678 end"]
     masked = documents(spark, enumerate(texts)).orderBy("doc_id").select(pii.mask_personal_data(F.col("text"))).collect()
-    assert [r[0] for r in masked] == ["é [EMAIL] and [IP]!", "clean", None, ""]
+    hidden = long.replace("a@b.cc", "[EMAIL]").replace("1.2.3.4", "[IP]")
+    assert [r[0] for r in masked] == ["é [EMAIL] and [IP]!", "clean", None, "", hidden * 300, "[PHONE] end"]
 
 
 def plain_fingerprint(text: str | None) -> int:
