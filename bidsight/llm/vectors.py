@@ -5,6 +5,9 @@ until a leaf holds few of them. Near a threshold a vector goes to both sides, so
 similar vectors seldom part, and in several trees hardly ever in all. Vectors are compared
 only within leaves, exactly and in double precision. Equal vectors count as one with
 several owners.
+
+A group of near copies has very many pairs. They are counted where they are found, in the
+first leaf that both vectors share, and only links that hold the group together leave it.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ LEAF_VECTORS = 600
 MAX_FITTED = 20_000
 #: Leaves are compared in blocks of this many vectors, so that no leaf is too large for a task.
 BLOCK_VECTORS = 4000
+#: Vectors of a block that are compared with all of it at once.
+CHUNK = 128
+#: Leaves are numbered through all trees, by tree and then by node.
+TREE_NODES = 1 << 40
 
 
 def usable(vector: Column) -> Column:
@@ -73,36 +80,74 @@ def _units(vectors: pd.Series) -> np.ndarray:
 
 
 def _assign(trees: list[Tree], margin: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """One row for each leaf that a vector reaches, with the list of all of them."""
+
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, same in batch.groupby(batch["vector"].map(len)):
-                units = _units(same["vector"])
-                for number, tree in enumerate(trees):
-                    if tree.directions and len(tree.directions[0]) != width:
-                        yield same.assign(tree=number, leaf=-width)
-                        continue
-                    for leaf, rows in tree.leaves(units, margin):
-                        if len(rows):
-                            yield same.iloc[rows].assign(tree=number, leaf=leaf)
+                units, reached = _units(same["vector"]), [[] for _ in range(len(same))]
+                fitting = [t for t in enumerate(trees) if not t[1].directions or len(t[1].directions[0]) == width]
+                for number, tree in fitting:
+                    for node, rows in tree.leaves(units, margin):
+                        for row in rows:
+                            reached[row].append(number * TREE_NODES + node)
+                # Vectors of a width that the trees were not made for share a leaf of their own.
+                same = same.assign(leaves=reached if fitting else [[-width]] * len(same))
+                yield same.assign(leaf=same["leaves"]).explode("leaf").astype({"leaf": "int64"})
 
     return assign
 
 
+def _met_before(a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
+    """Whether the leaves of two vectors (rows of ``a`` and ``b``) share one before ``leaf``."""
+    met = np.zeros(len(a), bool)
+    for column in a.T:
+        met |= ((column[:, None] == b) & (column < leaf)[:, None]).any(axis=1)
+    return met
+
+
+def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Roots of all rows, each the smallest of its tree, after linking the rows ``a`` and ``b``."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        if not apart.any():
+            return root
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _compare(min_cosine: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pairs at or above ``min_cosine`` within a block of a leaf, or between its two blocks."""
+    """Links at or above ``min_cosine`` within a block of a leaf, or between its two blocks.
+
+    Each linked vector gives a row: one that it is connected to (or itself), and how many
+    vectors it links with here that it has not met in an earlier leaf.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")]
+        across, leaf = rows["first"].iloc[0] != rows["second"].iloc[0], rows["leaf"].iloc[0]
         for _, same in rows.groupby(rows["vector"].map(len)):
             units, owner, block = _units(same["vector"]), same["owner"].to_numpy(), same["block"].to_numpy()
-            across = same["first"].iloc[0] != same["second"].iloc[0]
-            for start in range(0, len(units), 512):
-                a, b = np.nonzero(units[start : start + 512] @ units.T >= min_cosine)
+            copies, links, root = same["copies"].to_numpy(), np.zeros(len(same), np.int64), np.arange(len(same))
+            # Places beyond the end of a list hold the leaf itself, which is not before itself.
+            leaves = np.full((len(same), same["leaves"].map(len).max()), leaf)
+            for row, reached in enumerate(same["leaves"]):
+                leaves[row, : len(reached)] = reached
+            for start in range(0, len(units), CHUNK):
+                a, b = np.nonzero(units[start : start + CHUNK] @ units.T >= min_cosine)
                 a += start
                 new = (a < b) & ((block[a] != block[b]) | (not across))
-                found.append(np.stack([owner[a[new]], owner[b[new]]], axis=1))
-        pairs = np.sort(np.concatenate(found), axis=1)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+                a, b = a[new], b[new]
+                new = ~_met_before(leaves[a], leaves[b], leaf)
+                a, b = a[new], b[new]
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
+                root = _connect(root, a, b)
+            linked = links > 0
+            found.append(pd.DataFrame({"a": owner[linked], "b": owner[root[linked]], "links": links[linked]}))
+        return pd.concat(found)
 
     return compare
 
@@ -144,27 +189,20 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, trees:
         sound.groupBy("label", "vector").agg(F.min("vec_id").alias("owner"), F.count("*").alias("copies")), "vectors"
     )
     forest, margin = _forest(distinct, min_cosine, trees)
-    leaf = ["label", "tree", "leaf"]
-    placed = staged(
-        distinct.select("label", "vector", "owner").repartition(F.col("owner"))
-        .mapInPandas(_assign(forest, margin), distinct.select("label", "vector", "owner").schema.add("tree", "integer").add("leaf", "long")),
-        "leaves",
+    schema = "label {}, vector array<double>, owner long, copies long, leaves array<long>, leaf long".format(
+        distinct.schema["label"].dataType.simpleString()
     )
-    blocks = placed.groupBy(*leaf).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    own = F.pmod(F.hash("owner"), F.col("blocks"))
-    pairs = (
-        placed.join(blocks, leaf).withColumn("block", own)
+    placed = staged(distinct.repartition(F.col("owner")).mapInPandas(_assign(forest, margin), schema), "leaves")
+    blocks = placed.groupBy("label", "leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    links = (
+        placed.join(blocks, ["label", "leaf"]).withColumn("block", F.pmod(F.hash("owner"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .groupBy(*leaf, "first", "second").applyInPandas(_compare(min_cosine), "a long, b long")
-    )
-    pairs = staged(pairs.distinct(), "vector-links")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (
-        both.join(distinct.select(F.col("owner").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("owner")).agg(F.sum("copies").alias("linked"))
+        .groupBy("label", "leaf", "first", "second").applyInPandas(_compare(min_cosine), "a long, b long, links long")
     )
-    groups = components(pairs).select(F.col("node").alias("owner"), "component")
+    links = staged(links, "vector-links")
+    linked = links.groupBy(F.col("a").alias("owner")).agg(F.sum("links").alias("linked"))
+    groups = components(links.select("a", "b")).select(F.col("node").alias("owner"), "component")
     classes = distinct.join(linked, "owner", "left").join(groups, "owner", "left").select(
         "label", "vector",
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),

@@ -1,6 +1,7 @@
 """Vector operators and components against brute force, on small made-up rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bidsight.llm.components import components
@@ -23,7 +24,10 @@ def near_groups(seed: int = 0) -> list[tuple]:
     return [(1000 - i, [float(np.float32(x)) for x in v], [1, 1, 2, None][i % 4]) for i, v in enumerate(rows)]
 
 
-def test_near_duplicate_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("leaf, block", [(600, 4000), (8, 4000), (8, 10)], ids=["one leaf", "many leaves", "split leaves"])
+def test_near_duplicate_vectors_equal_brute_force(spark, monkeypatch, leaf, block):
+    monkeypatch.setattr("bidsight.llm.vectors.LEAF_VECTORS", leaf)
+    monkeypatch.setattr("bidsight.llm.vectors.BLOCK_VECTORS", block)
     rows = near_groups()
     odd = [(i, v, 1) for i, v in enumerate(ODD)]
     got = {r.vec_id: r for r in near_duplicate_vectors(vectors(spark, rows + odd)).collect()}
