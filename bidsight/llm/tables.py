@@ -22,7 +22,8 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def prepare_workers(spark: SparkSession) -> None:
     """Send the workers this package, and bound what they get at once by rows and bytes.
 
-    The default of 10,000 rows suits numbers; with long texts it would fill a worker.
+    The default of 10,000 rows suits numbers; with long texts it would fill a worker. The
+    bounds stay set for the session, since Spark reads them when a result is asked for.
     """
     ship_package(spark)
     for key, value in ARROW_BATCH.items():

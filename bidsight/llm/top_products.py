@@ -120,7 +120,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     queries = queries.withColumn("part", F.pmod(F.hash("query_id"), F.lit(parts)))
 
     def visit(asked: DataFrame, block: DataFrame) -> DataFrame:
-        spread = block.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        # A block is copied only for the groups of queries that still ask for it.
+        visits = asked.select("block", F.col("part").alias("visitor")).distinct()
+        spread = block.join(visits, "block").withColumnRenamed("visitor", "part")
         return asked.groupBy("block", "part").cogroup(spread.groupBy("block", "part")).applyInPandas(search, RESULT)
 
     longest = candidates.groupBy("block").agg(F.max("length").alias("longest"))
