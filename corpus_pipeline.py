@@ -15,7 +15,10 @@ from bidsight.llm.tables import prepare_workers, read, staged
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Texts that are null or have no word score 0 and go too. Without labels all others stay.
+    """
     model = quality.train_quality(docs, read(spark, folder, "labels"))
     prepare_workers(spark)
     return docs.where(quality.quality_column(model, F.col("text")) >= jobs.KEEP_QUALITY)
@@ -39,20 +42,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind; null and empty texts stay as they are."""
     masked = docs.withColumn("text", pii.mask_personal_data(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of rare languages until every language has its share of the tokens."""
+    """Repeat documents of rare languages until every language has its share of the tokens.
+
+    No document is lost. Null and empty texts have no tokens and stay once.
+    """
     model = mixing.learn_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")))
     mixed = mixing.mix(docs, model, jobs.LANGUAGE_SHARES, docs.columns)
     return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences; a null or empty text is its end mark alone."""
     return packing.pack_documents(docs)
 
 
