@@ -119,15 +119,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     parts = max(1, -(-queries.count() // QUERY_BLOCK))
     queries = queries.withColumn("part", F.pmod(F.hash("query_id"), F.lit(parts)))
 
-    def visit(asked: DataFrame, block: DataFrame) -> DataFrame:
-        # A block is copied only for the groups of queries that still ask for it.
-        visits = asked.select("block", F.col("part").alias("visitor")).distinct()
-        spread = block.join(visits, "block").withColumnRenamed("visitor", "part")
-        return asked.groupBy("block", "part").cogroup(spread.groupBy("block", "part")).applyInPandas(search, RESULT)
+    def visit(asked: DataFrame, copies: DataFrame) -> DataFrame:
+        return asked.groupBy("block", "part").cogroup(copies.groupBy("block", "part")).applyInPandas(search, RESULT)
 
     longest = candidates.groupBy("block").agg(F.max("length").alias("longest"))
+    longest_block = candidates.where("block = 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     first = staged(
-        visit(queries.withColumns({"block": F.lit(0), "bar": F.lit(None).cast("double")}), candidates.where("block = 0")), "first-products"
+        visit(queries.withColumns({"block": F.lit(0), "bar": F.lit(None).cast("double")}), longest_block), "first-products"
     )
     bars = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("bar"))
     reach = queries.join(bars, "query_id", "left")
@@ -135,5 +133,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
         reach.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks - 1))) if blocks > 1 else F.lit(0))
         .join(longest, "block").where("block > 0 and (bar is null or query_length * longest * (1 + 1e-9) + 1e-6 >= bar)").drop("longest")
     )
-    found = first.unionByName(visit(others, candidates.where("block > 0"))) if blocks > 1 else first
+    # A block is copied only for the groups of queries that still ask for it.
+    visits = others.select("block", F.col("part").alias("visitor")).distinct()
+    asked_for = candidates.where("block > 0").join(visits, "block").withColumnRenamed("visitor", "part")
+    found = first.unionByName(visit(others, asked_for)) if blocks > 1 else first
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
