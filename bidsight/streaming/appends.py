@@ -1,8 +1,10 @@
 """Streaming appends of raw record files, and a live anomaly report.
 
 Raw files arrive in a landing folder; a file stream (``readStream`` with a
-declared schema and ``maxFilesPerTrigger``) hands them to ``foreachBatch``,
-which applies the same insert-if-absent append as the batch jobs. The
+declared schema) hands them to ``foreachBatch``, which applies the same
+insert-if-absent append as the batch jobs. A batch takes the waiting files in
+order, up to ``BATCH_BYTES``, so that a backlog of many small files does not
+pay the fixed cost of a batch for each. The
 stream's checkpoint records which files are done; the append itself is
 idempotent, so a batch replayed after a failure adds nothing, and any split
 of the files into trigger batches gives the same table.
@@ -31,20 +33,25 @@ from bidsight.session import checkpoint_root
 from bidsight.sources.tables import spread
 
 
+# Size of the files that one batch takes, unless a number of files is asked for.
+BATCH_BYTES = 128 * 1024 * 1024
+
+
 def run_file_stream(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Process every file available under ``source`` in arrival order, then stop."""
     checkpoint_root(spark)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .format(fmt)
         .load(source)
     )
@@ -73,7 +80,7 @@ def stream_append_evaluations(
 
 
 def stream_append_listings(
-    spark: SparkSession, source: str, target_path: str, checkpoint_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, target_path: str, checkpoint_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Insert newly arriving raw listing files into the stored listings table."""
 

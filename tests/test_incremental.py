@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from bidsight.operators.incremental import append_new_keys, new_rows, read_target
 from bidsight.plans import incremental_jobs
 from bidsight.operators import normalize
-from bidsight.schemas import CLEAN_LISTINGS
-from bidsight.streaming.appends import stream_anomaly_counts, stream_append_evaluations
+from bidsight.schemas import CLEAN_LISTINGS, LISTING_RECORDS
+from bidsight.streaming import appends
+from bidsight.streaming.appends import stream_anomaly_counts, stream_append_evaluations, stream_append_listings
 
 EVAL = ("_seq long, source_file string, source_page long, row_no int, bid_id string, vendor_name string, "
         "vendor_rank string, quoted_price string, technically_qualified string, financially_qualified string, "
@@ -132,3 +133,22 @@ def test_listing_append_keeps_stored_rows(spark, scratch):
     assert set(out) == {"B1", "B2"}
     assert out["B1"]["bid_status"] == "Old" and out["B1"]["quantity"] == 5
     assert out["B2"]["ministry"] == "M" and out["B2"]["quantity"] == 9
+
+
+def batches(ckpt: str) -> int:
+    return len([name for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit()])
+
+
+def test_waiting_listing_files_share_a_batch(spark, scratch, monkeypatch):
+    raw = spark.createDataFrame(
+        [(i, f"f{i // 2}", f"B{i % 5}", "n", "c", "d", "b", str(i), "0", "x", "y", "New", "l", ["c"]) for i in range(8)],
+        LISTING_RECORDS,
+    )
+    source = land(raw, "source_file", os.path.join(scratch, "landing"))
+    run = lambda name: stream_append_listings(spark, source, os.path.join(scratch, name), os.path.join(scratch, name + "_ckpt"))
+    rows = sorted_rows(run("together"))
+    assert [(r[0][1], r[7][1]) for r in rows] == [(f"B{i}", i) for i in range(5)]
+    assert batches(os.path.join(scratch, "together_ckpt")) == 1
+    monkeypatch.setattr(appends, "BATCH_BYTES", 1)
+    assert sorted_rows(run("apart")) == rows
+    assert batches(os.path.join(scratch, "apart_ckpt")) == 4
