@@ -169,3 +169,10 @@ def test_small_evaluation_files_share_an_append(spark, scratch, monkeypatch):
     some = incremental_jobs.append_evaluation_files(spark, raw, os.path.join(scratch, "some"), rows_per_append=13)
     assert sorted_rows(some) == expected
     assert appended[1:] == [[f0, f1], [f2]]
+
+
+def test_waiting_evaluation_files_share_a_batch(spark, scratch):
+    source = land(evaluation_rows(spark), "source_file", os.path.join(scratch, "landing"))
+    ckpt = os.path.join(scratch, "ckpt")
+    stream_append_evaluations(spark, source, os.path.join(scratch, "target"), ckpt)
+    assert batches(ckpt) == 1
