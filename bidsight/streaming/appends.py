@@ -134,7 +134,7 @@ def count_tender_flags(spark: SparkSession, flag_log: str, totals_path: str, che
 
 
 def stream_anomaly_counts(
-    spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the anomaly report current while raw evaluation files stream in.
 

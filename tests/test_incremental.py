@@ -176,3 +176,13 @@ def test_waiting_evaluation_files_share_a_batch(spark, scratch):
     ckpt = os.path.join(scratch, "ckpt")
     stream_append_evaluations(spark, source, os.path.join(scratch, "target"), ckpt)
     assert batches(ckpt) == 1
+
+
+def test_waiting_files_are_counted_in_one_batch(spark, scratch, monkeypatch):
+    source = land(evaluation_rows(spark), "source_file", os.path.join(scratch, "landing"))
+    run = lambda name: stream_anomaly_counts(spark, source, os.path.join(scratch, name), os.path.join(scratch, name + "_ckpt"))
+    together = run("together").collect()
+    assert batches(os.path.join(scratch, "together_ckpt", "evaluations")) == 1
+    monkeypatch.setattr(appends, "BATCH_BYTES", 1)
+    assert run("apart").collect() == together
+    assert batches(os.path.join(scratch, "apart_ckpt", "evaluations")) == 3
