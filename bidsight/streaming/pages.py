@@ -1,20 +1,22 @@
 """Streaming page ingest: stored pages arrive in batches and keep the tables current.
 
-Each micro-batch of pages is parsed once. Result pages whose text an earlier
-batch has processed are skipped before they are parsed; the rest are evaluated
+Each micro-batch of pages is parsed once; it may hold several arrivals, told apart
+by ``batch_no``. Result pages whose text an earlier arrival has brought are skipped
+before they are parsed; the rest are evaluated
 per page (merged rounds, award flag, gaps, anomaly flags). For each key, the row
 of the earliest page in stream order, then the first in merge order (financial
 rows, then technical rows, by row number), is appended if the key is new, so a
 later page of a stored tender adds the sellers that were missing and changes
 nothing else. Rows with an unreadable tender number go to a reject table.
-Evaluations and results are written first, listings last. The counters of the
-batch follow, and then the tenders and page texts it has completed, so that a
+Evaluations and results are written first, listings last. The counters of each
+arrival follow, and then the tenders and page texts it has completed, so that a
 batch replayed after a failure derives the same rows and counters again.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,10 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     staging = os.path.join(out_dir, "_staging", f"batch_{batch_id}")
     result_pages = extract.result_pages(pages).withColumn("text_hash", F.sha2("html", 256))
     processed = read_target(spark, paths["page_texts"], TEXT_HASH)
-    changed = result_pages.join(processed, "text_hash", "left_anti")
+    new_texts = result_pages.groupBy("text_hash").agg(F.min("batch_no").alias("batch_no")).join(
+        processed, "text_hash", "left_anti"
+    )
+    changed = result_pages.join(new_texts, ["text_hash", "batch_no"], "left_semi")
     parsed = stage(extract.parsed_results(changed), os.path.join(staging, "parsed_results"))
     tender = parsed.select("page_id", "batch_no", "_seq", extract.evaluation_bid_id().alias("tender"))
     known = tender.where(F.col("tender") != NA)
@@ -84,29 +89,31 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
     )
     append_new_keys(spark, rejected, paths["rejects"], ["page_id"])
 
-    tenders = known.select(F.col("tender").alias("bid_id")).distinct()
+    tenders = known.groupBy(F.col("tender").alias("bid_id")).agg(F.min("batch_no").alias("batch_no"))
     new_tenders = new_rows(tenders, paths["completed"], ["bid_id"])
     accepted, malformed = accepted_evaluations(evaluated)
-    per_bid_flags = evaluated.groupBy("bid_id").agg(F.max(flag_count()).alias("_flags"))
-    counters = (
-        pages.agg(
-            F.count(F.lit(1)).alias("pages_processed"),
-            F.count_if(F.col("url").contains(extract.LISTING_URL_FRAGMENT)).alias("listing_pages"),
-        )
-        .unionByName(result_pages.agg(F.count(F.lit(1)).alias("result_pages")), allowMissingColumns=True)
-        .unionByName(new_tenders.agg(F.count(F.lit(1)).alias("bids_processed")), allowMissingColumns=True)
-        .unionByName(rejected.agg(F.count(F.lit(1)).alias("failures")), allowMissingColumns=True)
-        .unionByName(accepted.agg(F.count(F.lit(1)).alias("vendor_rows")), allowMissingColumns=True)
-        .unionByName(malformed.agg(F.count(F.lit(1)).alias("malformed_rows")), allowMissingColumns=True)
-        .unionByName(
-            per_bid_flags.agg(F.coalesce(F.sum("_flags"), F.lit(0)).alias("anomaly_flags")),
-            allowMissingColumns=True,
-        )
+    per_bid_flags = evaluated.groupBy("batch_no", "bid_id").agg(F.max(flag_count()).alias("_flags"))
+    rows = F.count(F.lit(1))
+    counted = [
+        (pages, [rows.alias("pages_processed"),
+                 F.count_if(F.col("url").contains(extract.LISTING_URL_FRAGMENT)).alias("listing_pages")]),
+        (result_pages, [rows.alias("result_pages")]),
+        (new_tenders, [rows.alias("bids_processed")]),
+        (tender.where(F.col("tender") == NA), [rows.alias("failures")]),
+        (accepted, [rows.alias("vendor_rows")]),
+        (malformed, [rows.alias("malformed_rows")]),
+        (per_bid_flags, [F.sum("_flags").alias("anomaly_flags")]),
+    ]
+    counters = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [df.groupBy("batch_no").agg(*counts) for df, counts in counted],
+    )
+    row = counters.groupBy("batch_no").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in counters.columns if c != "batch_no"]
     )
-    names = [c for c in counters.columns]
-    row = counters.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in names])
     metrics = row.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
+        "batch_no",
         "pages_processed",
         "listing_pages",
         "result_pages",
@@ -118,12 +125,12 @@ def ingest_page_batch(pages: DataFrame, out_dir: str, batch_id: int) -> None:
         "anomaly_flags",
     )
     append_new_keys(spark, metrics, paths["metrics"], ["batch_id"])
-    append_new_keys(spark, tenders, paths["completed"], ["bid_id"])
-    append_new_keys(spark, changed.select("text_hash").distinct(), paths["page_texts"], ["text_hash"], by_key=False)
+    append_new_keys(spark, tenders.select("bid_id"), paths["completed"], ["bid_id"])
+    append_new_keys(spark, new_texts.select("text_hash"), paths["page_texts"], ["text_hash"], by_key=False)
 
 
 def ingest_page_stream(
-    spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the page stream over every available file; return the evaluations table."""
 
@@ -141,7 +148,7 @@ def _evaluated_schema(spark: SparkSession):
 
 
 def stream_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Run counters accumulated over every processed batch."""
+    """Run counters accumulated over every processed arrival batch."""
     metrics = spark.read.parquet(os.path.join(out_dir, "metrics"))
     totals = metrics.agg(*[F.sum(c).cast("long").alias(c) for c in METRIC_COLUMNS], F.count(F.lit(1)).alias("batches"))
     return totals.select(

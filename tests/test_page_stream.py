@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bidsight.operators import extract
 from bidsight.schemas import TENDER_PAGES
 from bidsight.sources.pages import card_fields, parse_html, result_fields, text_of
-from bidsight.streaming.pages import ingest_page_batch, stream_metrics
+from bidsight.streaming.pages import ingest_page_batch, ingest_page_stream, stream_metrics
 
 URL = "https://portal.example/bidding/getBidResultView/{}"
 HEAD = "<tr><th>S.No.</th><th>Seller Name</th><th>Offered Item</th><th>Total Price</th><th>Rank</th></tr>"
@@ -82,3 +82,25 @@ def test_no_exchange_follows_the_parser(spark):
     plan = extract.extract_tables(extract.parsed_results(stored(spark, page("x"))))
     assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
     assert plan.where(F.col("panel") == "financial").count() == 1
+
+
+def test_arrivals_in_one_batch_are_counted_apart(spark, scratch):
+    good = page("GEM/2026/B/7000001", ("Acme", "100", "L1"), ("Beta", "120", "L2"))
+    more = page("GEM/2026/B/7000001", ("Acme", "90", "L1"), ("Gamma", "130", "L2"))
+    error = "<h1>Service Unavailable</h1>"
+    arrivals = [[good, error, error], [good, more, error], [more, page("GEM/2026/B/7000002", ("Beta", "5", "L1"))]]
+    pages = [stored(spark, *htmls, batch=i) for i, htmls in enumerate(arrivals)]
+    landing = os.path.join(scratch, "landing")
+    for i, df in enumerate(pages):
+        df.coalesce(1).write.parquet(os.path.join(landing, str(i)))
+        for name in os.listdir(os.path.join(landing, str(i))):
+            os.utime(os.path.join(landing, str(i), name), (1000 + i, 1000 + i))
+    apart, together = os.path.join(scratch, "apart"), os.path.join(scratch, "together")
+    for i, df in enumerate(pages):
+        ingest_page_batch(df, apart, i)
+    ingest_page_stream(spark, os.path.join(landing, "*", "*.parquet"), together, os.path.join(scratch, "ckpt"))
+    assert os.listdir(os.path.join(scratch, "ckpt", "offsets")).count("1") == 0
+    assert sellers(spark, together) == sellers(spark, apart)
+    counters = stream_metrics(spark, together).collect()
+    assert counters == stream_metrics(spark, apart).collect()
+    assert (counters[0].batches, counters[0].failures, counters[0].bids_processed) == (3, 2, 2)
