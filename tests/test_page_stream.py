@@ -2,11 +2,21 @@
 
 import os
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from bidsight.operators import extract
 from bidsight.schemas import TENDER_PAGES
-from bidsight.sources.pages import card_fields, parse_html, result_fields, text_of
+from bidsight.sources.pages import (
+    PAGES_AT_ONCE,
+    card_fields,
+    parse_html,
+    parse_listing_pages,
+    parse_result_pages,
+    result_fields,
+    text_of,
+)
 from bidsight.streaming.pages import ingest_page_batch, ingest_page_stream, stream_metrics
 
 URL = "https://portal.example/bidding/getBidResultView/{}"
@@ -104,3 +114,12 @@ def test_arrivals_in_one_batch_are_counted_apart(spark, scratch):
     counters = stream_metrics(spark, together).collect()
     assert counters == stream_metrics(spark, apart).collect()
     assert (counters[0].batches, counters[0].failures, counters[0].bids_processed) == (3, 2, 2)
+
+
+@pytest.mark.parametrize("parse", [parse_listing_pages, parse_result_pages])
+def test_large_batches_are_parsed_a_few_pages_at_a_time(parse):
+    n = 2 * PAGES_AT_ONCE + 1
+    pages = pd.DataFrame({"page_id": range(n), "url": URL, "batch_no": 0, "_seq": range(n), "html": page("x")})
+    parsed = list(parse(iter([pages, pages[:0]])))
+    assert [len(frame) for frame in parsed] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
+    assert [i for frame in parsed for i in frame["page_id"]] == list(range(n))
