@@ -34,7 +34,7 @@ from bidsight.sources.tables import spread
 
 
 # Size of the files that one batch takes, unless a number of files is asked for.
-BATCH_BYTES = 128 * 1024 * 1024
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def run_file_stream(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bidsight.operators import extract
 from bidsight.schemas import TENDER_PAGES
+from bidsight.sources import pages as parser
 from bidsight.sources.pages import (
     PAGES_AT_ONCE,
     card_fields,
@@ -123,3 +124,33 @@ def test_large_batches_are_parsed_a_few_pages_at_a_time(parse):
     parsed = list(parse(iter([pages, pages[:0]])))
     assert [len(frame) for frame in parsed] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
     assert [i for frame in parsed for i in frame["page_id"]] == list(range(n))
+
+
+def tree(element):
+    return element.tag, element.attrs, [c if isinstance(c, str) else tree(c) for c in element.children]
+
+
+@pytest.mark.parametrize("html", [
+    page("x", ("A &amp; B", "1", "L1")),
+    "<!DOCTYPE html><!-- a --> <TABLE CLASS=\"T\"><tr><td>1<td>2</table>&lt",
+    "<title>a</title><style>p</style><p id=\"a\" id=\"b\">x<p>y<br>z",
+])
+def test_plain_pages_give_the_tree_of_the_full_parser(html, monkeypatch):
+    quick = parser._plain_tree(html)
+    monkeypatch.setattr(parser, "_plain_tree", lambda html: None)
+    assert tree(quick) == tree(parse_html(html))
+
+
+@pytest.mark.parametrize("html", [
+    "<script>a<b></script>", "<title>a<b></title>", "<script>a &amp; b</script>", "<a href='x'>y</a>", "<p", "a < b", "<br/>", "text",
+])
+def test_other_pages_are_left_to_the_full_parser(html):
+    assert parser._plain_tree(html) is None
+
+
+@pytest.mark.parametrize("read", [extract.merge_evaluations, extract.evaluate_bids])
+def test_sellers_of_a_page_are_merged_once(spark, read):
+    rows = read(extract.parsed_results(stored(spark, page("x", ("Acme", "1", "L1")), page("x"))))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "lambda" in line]
+    assert [r["vendor_name"] for r in rows.collect()] == ["Acme"]
