@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from bidsight.plans import pipelines
+from bidsight.plans import ingest, pipelines
 from bidsight.schemas import (
     DATASET_EVALUATIONS, DATASET_LISTINGS, DATASET_RESULTS, EVALUATION_RECORDS, LISTING_RECORDS, RESULT_RECORDS, TENDER_PAGES,
 )
@@ -110,3 +110,9 @@ def test_records_are_accepted_or_rejected(spark, scratch):
         stored = spark.read.parquet(os.path.join(out, name))
         assert stored.count() == df.count() and set(df.columns) < set(stored.columns)
         assert stored.where(~F.col("accepted")).count() == sum(dataset == name for dataset, _ in rejects)
+
+
+def test_results_are_stored_before_they_are_judged(spark, scratch):
+    results = ingest.ingest_pages(spark, portal(spark), None, scratch).results
+    assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in results.inputFiles()} == {"results"}
+    assert sorted(r["winner_name"] for r in results.collect()) == ["Acme", "Beta"]
