@@ -1,5 +1,6 @@
 """Awkward markup and late pages, on portal pages made up for the tests."""
 
+import gc
 import os
 
 import pandas as pd
@@ -11,6 +12,7 @@ from bidsight.schemas import TENDER_PAGES
 from bidsight.sources import pages as parser
 from bidsight.sources.pages import (
     PAGES_AT_ONCE,
+    Element,
     card_fields,
     parse_html,
     parse_listing_pages,
@@ -126,6 +128,19 @@ def test_large_batches_are_parsed_a_few_pages_at_a_time(parse):
     assert [i for frame in parsed for i in frame["page_id"]] == list(range(n))
 
 
+@pytest.mark.parametrize("parse", [parse_result_pages])
+def test_trees_of_read_pages_are_freed_at_once(parse):
+    card = '<div class="card"><a class="bid_no_hover">x</a></div>'
+    pages = pd.DataFrame({"page_id": range(3), "url": URL, "batch_no": 0, "_seq": range(3), "html": card + page("x")})
+    gc.collect()
+    gc.disable()
+    try:
+        parsed = list(parse(iter([pages])))
+        assert len(parsed[0]) == 3 and not any(isinstance(o, Element) for o in gc.get_objects())
+    finally:
+        gc.enable()
+
+
 def tree(element):
     return element.tag, element.attrs, [c if isinstance(c, str) else tree(c) for c in element.children]
 
