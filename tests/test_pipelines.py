@@ -1,5 +1,7 @@
 """Whole pipelines on portal pages and records made up for the tests."""
 
+import glob
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -116,3 +118,11 @@ def test_results_are_stored_before_they_are_judged(spark, scratch):
     results = ingest.ingest_pages(spark, portal(spark), None, scratch).results
     assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in results.inputFiles()} == {"results"}
     assert sorted(r["winner_name"] for r in results.collect()) == ["Acme", "Beta"]
+
+
+def test_cleaned_tables_are_exported_compressed(spark, scratch):
+    pipelines.normalize_all(spark, raw_records(spark, "Acme", os.path.join(scratch, "raw")), os.path.join(scratch, "out"))
+    for kind in ("csv", "json"):
+        parts = glob.glob(os.path.join(scratch, "out", "cleaned", f"cleaned_{DATASET_EVALUATIONS}_{kind}", "part-*"))
+        assert parts and all(p.endswith(".gz") for p in parts)
+        assert "Acme" in "".join(gzip.open(p, "rt", encoding="utf-8").read() for p in parts)
