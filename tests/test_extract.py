@@ -170,6 +170,23 @@ def test_positional_sellers_and_winner(spark):
     assert winners[12]["winner_name"] == "" and winners[12]["awarded_value"] == 0.0
 
 
+def test_workers_get_a_bounded_number_of_pages_at_once(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield batch[["page_id", "url", "batch_no", "_seq"]].head(1).assign(
+                _seq=len(batch), block_bid_text=None, collapse_anchor_text=None, heading_anchor_text=None,
+                details=None, technical=None, financial=None,
+            )
+
+    monkeypatch.setattr(extract, "parse_result_pages", sizes)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stored = spark.range(0, 5000, 1, 1).selectExpr(
+        "id as page_id", f"'{BASE}bidding/getBidResultView/1' as url", "0 as batch_no", "id as _seq", "'<p>x</p>' as html"
+    )
+    found = [r["_seq"] for r in extract.parsed_results(stored).collect()]
+    assert sum(found) == 5000 and max(found) <= 2000
+
+
 def test_winner_rules(spark):
     from pyspark.sql import functions as F
 
