@@ -3,9 +3,13 @@
 import glob
 import gzip
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from bidsight.operators import normalize
+from bidsight.operators.incremental import stage
 from bidsight.plans import ingest, pipelines
 from bidsight.schemas import (
     DATASET_EVALUATIONS, DATASET_LISTINGS, DATASET_RESULTS, EVALUATION_RECORDS, LISTING_RECORDS, RESULT_RECORDS, TENDER_PAGES,
@@ -126,3 +130,20 @@ def test_cleaned_tables_are_exported_compressed(spark, scratch):
         parts = glob.glob(os.path.join(scratch, "out", "cleaned", f"cleaned_{DATASET_EVALUATIONS}_{kind}", "part-*"))
         assert parts and all(p.endswith(".gz") for p in parts)
         assert "Acme" in "".join(gzip.open(p, "rt", encoding="utf-8").read() for p in parts)
+
+
+@pytest.mark.parametrize("sent", [normalize.SENT_REPEATS, 1])
+def test_first_rows_are_stored_without_being_moved(spark, scratch, monkeypatch, sent):
+    monkeypatch.setattr(normalize, "SENT_REPEATS", sent)
+    rows = [("a", "x", 3), ("a", "x", 1), ("a", "x", 1), ("a", None, 2), (None, "a", 2), (None, "a", 0), (None, None, 5),
+            (None, None, 4), ("b", "x", None), ("b", "y", None), ("b", "y", 6), ("c", "x", 3)]
+    df = spark.createDataFrame(rows, "bid_id string, vendor_name string, _seq long")
+    keys = ["bid_id", "vendor_name"]
+    plans = []
+    monkeypatch.setattr(normalize, "stage", lambda df, folder: plans.append(df) or stage(df, folder))
+    found = normalize.store_first(df, keys, scratch)
+    expected = [("a", "x", 1), ("a", "x", 1), ("a", None, 2), (None, "a", 0), (None, None, 4), ("b", "y", 6), ("c", "x", 3)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert Counter(map(tuple, normalize.dedup_first(df, keys).collect())) == Counter(expected)
+    plan = plans[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert ("LeftAnti" in plan and "strategy=broadcast" in plan) == (sent > 1)
